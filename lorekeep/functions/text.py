@@ -8,6 +8,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The white space set of JavaScript's \s and String.prototype.trim, which the
 # spell field rules were written against (Java's \s is ASCII only).
@@ -61,7 +62,7 @@ def normal_form(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_html(s: pd.Series) -> pd.Series:
     """Decode HTML character references, as a browser decodes text nodes."""
     return s.map(lambda v: None if v is None else html.unescape(v))
