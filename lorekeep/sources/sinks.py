@@ -65,8 +65,8 @@ def write_json_array(df: DataFrame, path: str, shards: int = 1, key: str | None
 
 
 def read_json_array(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records."""
-    return spark.read.schema(schema).json(path, multiLine=True)
+    """Read files that each hold one JSON array of records (shard folders are not columns)."""
+    return spark.read.schema(schema).json(path, multiLine=True).select(*schema.fieldNames())
 
 
 def read_json_records(spark, path: str, schema: T.StructType | None = None, array: bool = False) -> DataFrame:
