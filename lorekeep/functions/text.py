@@ -24,6 +24,7 @@ PY_SPACE_CHARS = (
 
 # Separators of an edge list line: space, tab, CR, LF, FF, VT.
 EDGE_SPACE = r"[ \t\r\n\f\x{0B}]"
+EDGE_NONSPACE = r"[^ \t\r\n\f\x{0B}]"
 
 
 def js_trim(c: Column) -> Column:

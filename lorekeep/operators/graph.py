@@ -96,6 +96,8 @@ class PageRank:
         self._prepare(pairs)
 
     def _prepare(self, pairs: DataFrame) -> None:
+        # The distinct pairs feed both tables: compute them once.
+        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
         deg = out_degrees(pairs)
         nodes = deg.select(
             "node", "outdeg", F.greatest(F.lit(1), F.ceil(F.col("outdeg") / SALT_CHUNK)).cast("int").alias("n_salt")
@@ -119,6 +121,7 @@ class PageRank:
             else:
                 conf.set(key, before)
         self.links.count()
+        pairs.unpersist()
 
     def initial(self) -> DataFrame:
         return self.nodes.select("node", F.lit(1.0).alias("rank"))
@@ -190,40 +193,37 @@ def pagerank_trace(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
 
 
 def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
-                    tolerance: float = 1e-9, folder: str | None = None) -> DataFrame:
-    """Twenty-round PageRank by delta propagation, skipping negligible changes.
-
-    Ranks are ``r_k = r_{k-1} + delta_k`` with ``delta_k = d * M delta_{k-1}``.
-    Only sources whose last change exceeds ``tolerance`` send messages, so
-    rounds get cheaper as the graph settles (most pages converge in a few
-    rounds).  Each skipped change is below ``tolerance`` and is damped by
-    ``d`` per round, against ranks of at least ``1 - d``.
+                    tolerance: float = 1e-4, folder: str | None = None) -> DataFrame:
+    """The twenty-round rank by delta propagation, skipping changes that no longer matter.
+
+    Ranks are ``r_k = r_{k-1} + delta_k`` with ``delta_k(v) = d * sum(delta_{k-1}(u) / outdeg(u))``.
+    A source sends its change only while it exceeds ``tolerance`` times its
+    current rank, so later rounds move only the part of the graph that is
+    still settling.  Because ``r >= d * M r`` holds for every round, a dropped
+    change of at most ``tolerance * r(u)`` perturbs every rank by at most the
+    same fraction, so after ``rounds`` rounds each rank is within about
+    ``rounds * tolerance`` (0.2% by default) of the exact value.
     """
     folder = folder or run_folder(spark, "approx_pagerank")
     pr = PageRank(spark, pairs, folder, damping)
     d = float(damping)
-    # Round 1 from the initial ranks, exactly.
     first = pr.step(pr.initial())
-    state = first.join(pr.initial().withColumnRenamed("rank", "r0"), "node").select(
-        "node", "rank", (F.col("rank") - F.col("r0")).alias("delta")
-    )
-    path = os.path.join(folder, "delta=1")
-    state.write.mode("overwrite").parquet(path)
-    state = spark.read.parquet(path)
+    state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"))
     for k in range(2, rounds + 1):
-        active = state.filter(F.abs("delta") > tolerance).select("node", F.col("delta").alias("rank"))
+        active = state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank"))
         share = active.join(pr.nodes, "node").select(
             F.col("node").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
-            (F.col("rank") / F.col("outdeg")).alias("share"),
+            (F.col("delta") / F.col("outdeg")).alias("share"),
         )
         sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
-        state = state.join(sums, "node", "left").select(
-            "node",
-            (F.col("rank") + F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-            (F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("delta"),
-        )
+        moved = F.lit(d) * F.coalesce("s", F.lit(0.0))
+        state = state.join(sums, "node", "left").select("node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"))
+        # Each round reads the state twice (senders and receivers): write it so
+        # the plan does not double with every round.
         path = os.path.join(folder, f"delta={k}")
         state.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
+        if state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank")).limit(1).count() == 0:
+            break  # nothing left to send: later rounds would change no rank
     return state.select("node", "rank")

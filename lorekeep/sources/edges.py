@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.functions.text import EDGE_SPACE
+from lorekeep.functions.text import EDGE_NONSPACE
 
 
 def edge_tokens(line):
-    """Tokens of an edge line: trimmed, split on runs of white space."""
-    trimmed = F.regexp_replace(line, f"^{EDGE_SPACE}+|{EDGE_SPACE}+$", "")
-    return F.split(trimmed, f"{EDGE_SPACE}+", -1)
+    """Tokens of an edge line: the maximal runs of non-white-space characters.
+
+    The same tokens as trimming the line and splitting it on runs of white
+    space, found in one regex pass.
+    """
+    return F.regexp_extract_all(line, F.lit(f"({EDGE_NONSPACE}+)"), 1)
 
 
 def split_edge_lines(edge_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
