@@ -41,6 +41,12 @@ def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
     return I.inverted_index(_postings(spark, tables))
 
 
+def inverted_index_text(spark: SparkSession, tables: str) -> DataFrame:
+    """``(spell, n_creatures, creatures)`` with the sorted creature names joined by `` | ``, for reports."""
+    index = I.inverted_index(_postings(spark, tables))
+    return index.select("spell", "n_creatures", F.array_join("creatures", " | ").alias("creatures"))
+
+
 def graph_edges(spark: SparkSession, tables: str) -> DataFrame:
     return I.graph_edges(_postings(spark, tables))
 
