@@ -15,8 +15,8 @@ Fields of ``scan``:
                   ``.article-content > div > p``
 ``child_links``   one entry per ``li`` matched by ``.ogn-childpages ul > li``:
                   its position and the decoded ``href`` of its first
-                  descendant anchor ('' when that anchor has none, null when
-                  the li has no anchor)
+                  descendant anchor (null when that anchor has none; an li
+                  without an anchor gives no entry but keeps its position)
 ``anchors``       every ``a`` element in document order: decoded ``href``
                   (null if absent), raw ``class`` attribute (null if absent),
                   and whether its parent is ``li class="page new parent"``
@@ -96,7 +96,7 @@ def _child_links(doc: Document) -> list[dict]:
             continue
         a = doc.first_descendant(li, "a")
         if a is not None:
-            rows.append({"pos": pos, "href": a.get("href") or ""})
+            rows.append({"pos": pos, "href": a.get("href")})
         pos += 1
     return rows
 

@@ -51,9 +51,15 @@ def build_spells(wiki_pages: DataFrame) -> DataFrame:
 
 
 def extract_index_links(scanned: DataFrame) -> DataFrame:
-    """``(url, pos, href)``: first anchor of each ``.ogn-childpages ul > li``, resolved, fragment kept."""
+    """``(url, pos, href)``: first anchor of each ``.ogn-childpages ul > li``, resolved, fragment kept.
+
+    An anchor without an ``href`` gives ``''``, as a browser's ``a.href`` does.
+    """
+    href = F.col("l.href")
     return scanned.select("url", F.explode("scan.child_links").alias("l")).select(
-        "url", F.col("l.pos").alias("pos"), resolve(F.col("l.href"), F.col("url")).alias("href")
+        "url",
+        F.col("l.pos").alias("pos"),
+        F.when(href.isNull(), F.lit("")).otherwise(resolve(href, F.col("url"))).alias("href"),
     )
 
 

@@ -76,8 +76,8 @@ def description_word_index(spark: SparkSession, tables: str) -> DataFrame:
     spells = build_spells(spark, tables)
     paras = spells.select("url", F.explode("description").alias("p"))
     text = paras.select("url", unescape_html(F.regexp_replace("p", "<[^>]*>", "")).alias("t"))
-    words = text.select("url", F.explode(F.regexp_extract_all(F.lower("t"), F.lit(r"([\p{L}\p{N}]+)"), 1)).alias("word"))
-    return words.groupBy("word", "url").agg(F.count("*").alias("n_occurrences"))
+    words = text.select("url", F.explode(F.regexp_extract_all("t", F.lit(r"([\p{L}\p{N}]+)"), 1)).alias("w"))
+    return words.groupBy(F.lower("w").alias("word"), "url").agg(F.count("*").alias("n_occurrences"))
 
 
 def spell_catalogue_build(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -163,23 +163,22 @@ def _collection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spell_catalogue_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Merge page-extracted spells into the collection by url, the page winning.
+    """Merge page-extracted spells into the stored collection by url, the page winning.
 
-    The merged collection is written under ``out/collection``; documents
-    without a url are carried over untouched into ``out/collection_no_url``.
-    Merging again with the same pages gives the same table.
+    The collection lives under ``out/collection`` as versions; the first merge
+    starts from the exported documents (newest per url).  Documents without a
+    url are kept untouched in ``out/collection_no_url``.  Merging again with
+    the same pages writes an identical version.
     """
     out = out or run_folder(spark, "spell_catalogue_upsert")
+    folder = os.path.join(out, "collection")
     fresh = build_spells(spark, tables).withColumn("origin", F.lit("page"))
-    old = _collection(spark, tables).select("url", *SPELL_FIELDS).withColumn("origin", F.lit("collection"))
-    kept = old.join(fresh.select("url"), "url", "left_anti")
-    merged = fresh.unionByName(kept).select("url", "origin", *SPELL_FIELDS)
-    path = os.path.join(out, "collection")
-    merged.write.mode("overwrite").parquet(path)
-    _docs(spark, tables)[0].filter(F.col("url").isNull()).write.mode("overwrite").parquet(
-        os.path.join(out, "collection_no_url")
-    )
-    return spark.read.parquet(path)
+    seed = _collection(spark, tables).select("url", F.lit("collection").alias("origin"), *SPELL_FIELDS)
+    if C.latest_version(spark, folder) is None:
+        _docs(spark, tables)[0].filter(F.col("url").isNull()).write.mode("overwrite").parquet(
+            os.path.join(out, "collection_no_url")
+        )
+    return C.merge_into_collection(spark, folder, fresh, seed)
 
 
 def spell_catalogue_diff(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_child_links_positions():
         "<li>no anchor</li><li><a>bare</a></li><li><a href=\"https://x.example/b?q=1&amp;r=2\">B</a></li></ul></div>"
     )
     assert scan_html(html)["child_links"] == [
-        {"pos": 0, "href": "/a/"}, {"pos": 2, "href": ""}, {"pos": 3, "href": "https://x.example/b?q=1&r=2"}
+        {"pos": 0, "href": "/a/"}, {"pos": 2, "href": None}, {"pos": 3, "href": "https://x.example/b?q=1&r=2"}
     ]
 
 
@@ -151,3 +151,18 @@ def test_hub_cycle_ends_at_least_depth(spark, scratch):
     seeds = spark.createDataFrame([(h1,), (c2,)], "url string")
     got = {r["url"]: r["depth"] for r in expand_subpages(spark, seeds, pages, scratch).collect()}
     assert got == {c1: 1, c2: 0}
+
+
+def test_upsert_rerun_is_idempotent(spark, data_dir, scratch):
+    import os
+
+    from lorekeep.plans import spells
+
+    tables = os.path.join(data_dir, "sf0.001")
+    first = spells.spell_catalogue_upsert(spark, tables, out=scratch)
+    second = spells.spell_catalogue_upsert(spark, tables, out=scratch)
+    a = sorted(map(str, first.collect()))
+    assert a == sorted(map(str, second.collect()))
+    origins = {r["origin"] for r in first.collect()}
+    assert origins <= {"page", "collection"} and "page" in origins
+    assert first.select("url").distinct().count() == first.count()
