@@ -124,11 +124,17 @@ class PageRank:
         pairs.unpersist()
 
     def initial(self) -> DataFrame:
-        return self.nodes.select("node", F.lit(1.0).alias("rank"))
+        """Round 0: every source at 1.0.  Rank rows carry ``outdeg`` and ``n_salt`` along."""
+        return self.nodes.select("node", F.lit(1.0).alias("rank"), "outdeg", "n_salt")
+
+    def _with_degrees(self, ranks: DataFrame) -> DataFrame:
+        if "n_salt" in ranks.columns:
+            return ranks
+        return ranks.join(self.nodes, "node")
 
     def step(self, ranks: DataFrame) -> DataFrame:
-        """One round: ``(node, rank)`` in, ``(node, rank)`` out, for every source."""
-        share = ranks.join(self.nodes, "node").select(
+        """One round: ranks of every source in, ranks of every source out."""
+        share = self._with_degrees(ranks).select(
             F.col("node").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
             (F.col("rank") / F.col("outdeg")).alias("share"),
@@ -138,7 +144,7 @@ class PageRank:
         )
         d = self.damping
         return self.nodes.join(sums, "node", "left").select(
-            "node", (F.lit(1.0 - d) + F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("rank")
+            "node", (F.lit(1.0 - d) + F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("rank"), "outdeg", "n_salt"
         )
 
     def round_path(self, k: int) -> str:
@@ -168,6 +174,10 @@ class PageRank:
     def read_round(self, k: int) -> DataFrame:
         return self.spark.read.parquet(self.round_path(k))
 
+    def ranks(self, k: int) -> DataFrame:
+        """``(node, rank)`` after round ``k`` (which must have been written)."""
+        return self.read_round(k).select("node", "rank")
+
     def trace(self, rounds: int = ROUNDS) -> DataFrame:
         """``(round, node, rank)`` for every completed round 1..rounds."""
         out = None
@@ -181,7 +191,7 @@ def pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS, dampin
              folder: str | None = None) -> DataFrame:
     """``(node, rank)`` after ``rounds`` damped rounds over the distinct ``(src, dst)`` pairs."""
     pr = PageRank(spark, pairs, folder or run_folder(spark, "pagerank"), damping)
-    return pr.run(rounds)
+    return pr.run(rounds).select("node", "rank")
 
 
 def pagerank_trace(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
@@ -208,17 +218,19 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
     pr = PageRank(spark, pairs, folder, damping)
     d = float(damping)
     first = pr.step(pr.initial())
-    state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"))
+    state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"), "outdeg", "n_salt")
     for k in range(2, rounds + 1):
         active = state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank"))
-        share = active.join(pr.nodes, "node").select(
+        share = active.select(
             F.col("node").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
             (F.col("delta") / F.col("outdeg")).alias("share"),
         )
         sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
         moved = F.lit(d) * F.coalesce("s", F.lit(0.0))
-        state = state.join(sums, "node", "left").select("node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"))
+        state = state.join(sums, "node", "left").select(
+            "node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
+        )
         # Each round reads the state twice (senders and receivers): write it so
         # the plan does not double with every round.
         path = os.path.join(folder, f"delta={k}")
