@@ -77,3 +77,14 @@ def test_approx_pagerank_within_one_percent(spark, scratch):
     assert set(approx) == set(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.01 * v
+
+
+def test_approx_pagerank_within_one_percent_on_edge_list(spark, scratch, data_dir):
+    from lorekeep.plans import links
+
+    pairs = links._pairs(spark, f"{data_dir}/sf0.01")
+    exact = {r["node"]: r["rank"] for r in G.pagerank(spark, pairs, folder=scratch + "/e").collect()}
+    approx = {r["node"]: r["rank"] for r in G.approx_pagerank(spark, pairs, folder=scratch + "/a").collect()}
+    assert set(approx) == set(exact)
+    worst = max(abs(approx[k] - v) / v for k, v in exact.items())
+    assert worst <= 0.01
