@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def expand_subpages(spark: SparkSession, seeds: DataFrame, pages: DataFrame, folder: str,
-                    max_depth: int = 1_000) -> DataFrame:
+def expand_subpages(spark: SparkSession, seeds: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
     """``(url, depth)`` of every reached non-hub page.
 
     ``seeds`` has one column ``url`` (depth 0).  ``pages`` is
     ``(url, is_hub, hub_links)`` for every stored page; a URL counts as reached
-    only when it equals a stored page's URL exactly.
+    only when it equals a stored page's URL exactly.  Every level drops the
+    URLs already written, so the walk ends after at most one level per stored
+    page, hub cycles included.
     """
     info = pages.select("url", "is_hub", "hub_links")
     frontier = seeds.select("url").distinct().join(info, "url")
     depth = 0
-    while depth <= max_depth:
+    while True:
         target = os.path.join(folder, f"depth={depth}")
         frontier.write.mode("overwrite").parquet(target)
         level = spark.read.parquet(target)
