@@ -125,7 +125,8 @@ def spell_catalogue_stream(spark: SparkSession, source: str, out: str, max_files
     Each micro-batch parses only the newest successful fetch per url within
     the batch and appends the records (or a rejection marker) to a log folder
     named by batch id, so a replayed batch rewrites the same folder.  The
-    catalogue is then upserted by url from the log: the newest fetch wins.
+    catalogue is then upserted by url from the log batches not yet folded in:
+    the newest fetch wins.
     """
     pages = _source(spark, source, WIKI_PAGES, max_files)
     q = (
@@ -139,14 +140,34 @@ def spell_catalogue_stream(spark: SparkSession, source: str, out: str, max_files
 
 
 def compact_catalogue(spark: SparkSession, out: str) -> DataFrame:
-    """Upsert the log into ``out/catalogue``: per url, the record of the newest fetch, if accepted."""
+    """Fold the log batches not yet compacted into ``out/state``; return the catalogue.
+
+    The state holds, per url, the newest fetch seen so far with its version
+    ``(fetched_at, page_id)`` and whether it was rejected (a tombstone, so a
+    late older fetch still cannot win).  Each compaction reads the last state
+    version and only the log batches written after it, so its cost follows
+    the new input, not the whole history; it writes ``state/upto=K`` where
+    ``K`` is the last folded batch id.  The catalogue is the accepted rows.
+    """
     log_path = os.path.join(out, "log")
-    if not store.exists(spark, log_path):
+    state_root = os.path.join(out, "state")
+    batches = sorted(int(n.split("=", 1)[1]) for n in store.list_names(spark, log_path) if n.startswith("batch="))
+    done = [int(n.split("=", 1)[1]) for n in store.list_names(spark, state_root) if n.startswith("upto=")
+            and store.is_complete(spark, os.path.join(state_root, n))]
+    last = max(done, default=-1)
+    new = [b for b in batches if b > last]
+    cols = ["url", "fetched_at", "page_id", "rejected", *SPELL_FIELDS]
+    if new:
+        fresh = spark.read.parquet(*[os.path.join(log_path, f"batch={b}") for b in new]).select(*cols)
+        if last >= 0:
+            fresh = spark.read.parquet(os.path.join(state_root, f"upto={last}")).select(*cols).unionByName(fresh)
+        version = F.struct("fetched_at", "page_id")
+        newest = fresh.groupBy("url").agg(F.max_by(F.struct(*cols[1:]), version).alias("b"))
+        last = new[-1]
+        newest.select("url", *[F.col(f"b.{c}").alias(c) for c in cols[1:]]).write.mode("overwrite").parquet(
+            os.path.join(state_root, f"upto={last}")
+        )
+    if last < 0:
         return spark.createDataFrame([], SPELL)
-    log = spark.read.parquet(log_path)
-    version = F.struct("fetched_at", "page_id")
-    newest = log.groupBy("url").agg(F.max_by(F.struct("rejected", *SPELL_FIELDS), version).alias("b"))
-    cat = newest.filter(~F.col("b.rejected")).select("url", *[F.col(f"b.{f}").alias(f) for f in SPELL_FIELDS])
-    path = os.path.join(out, "catalogue")
-    cat.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    state = spark.read.parquet(os.path.join(state_root, f"upto={last}"))
+    return state.filter(~F.col("rejected")).select("url", *SPELL_FIELDS)

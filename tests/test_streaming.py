@@ -69,3 +69,24 @@ def test_spell_catalogue_late_fetch_does_not_win(spark, scratch):
     _write_files(spark, [[page(1, 1, 200, "Old")], [page(3, 9, 503, None)]], WIKI_PAGES, src, 1)
     got = jobs.spell_catalogue_stream(spark, _flat_source(src), out, max_files=1)
     assert [r["title"] for r in got.collect()] == ["New"]
+
+
+def test_spell_catalogue_compaction_folds_only_new_batches(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    t0 = dt.datetime(2025, 1, 1)
+
+    def page(pid, slug, day, title):
+        url = f"https://grimoire.example/magic/all-spells/{slug[0]}/{slug}/"
+        html = f"<h1>{title}</h1><div class='article-content'><p>x</p></div>"
+        return (pid, url, t0 + dt.timedelta(days=day), t0 + dt.timedelta(days=30), 200, "text/html", html)
+
+    _write_files(spark, [[page(1, "fly", 1, "Fly")], [page(2, "web", 1, "Web")]], WIKI_PAGES, src, 0)
+    jobs.spell_catalogue_stream(spark, _flat_source(src), out, max_files=1)
+    states = sorted(os.listdir(os.path.join(out, "state")))
+    assert states == ["upto=1"]
+    _write_files(spark, [[page(3, "fly", 2, "Fly Again")]], WIKI_PAGES, src, 2)
+    got = jobs.spell_catalogue_stream(spark, _flat_source(src), out, max_files=1)
+    assert sorted(r["title"] for r in got.collect()) == ["Fly Again", "Web"]
+    # Nothing new: the same catalogue comes back from the last state.
+    again = jobs.compact_catalogue(spark, out)
+    assert sorted(r["title"] for r in again.collect()) == ["Fly Again", "Web"]
