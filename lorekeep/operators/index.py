@@ -17,6 +17,8 @@ SPELL_COLOUR = (0, 255, 0, 0)
 CREATURE_COLOUR = (255, 0, 0, 0)
 # Sketch size for distinct counts: 2^14 HLL buckets, about 0.8% standard error.
 HLL_LG_K = 14
+# Spells per bucket of one creature when pairing its spells: larger creatures are split.
+PAIR_CHUNK = 1_000
 
 
 def explode_postings(records: DataFrame, item: str = "spells", key: str = "name") -> DataFrame:
@@ -93,14 +95,32 @@ def vertex_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def spell_cooccurrence(edges: DataFrame) -> DataFrame:
     """``(spell_a, spell_b, n_creatures)`` for every pair of spells sharing a creature.
 
-    Pairs are formed per creature from the distinct edges (a creature lists a
-    handful of spells), never per spell, so the widely cast spells do not
-    create quadratic groups; the output itself holds every co-occurring pair.
+    Pairs are formed per creature from the distinct edges, never per spell, so
+    widely cast spells make no quadratic groups.  A creature name can still be
+    hot (many pages sharing one name merge): a creature with more than
+    ``PAIR_CHUNK`` spells is split two ways, each side's spells hashed into
+    ``k = ceil(spells / PAIR_CHUNK)`` buckets and the join keyed on
+    ``(creature, bucket of spell_a, bucket of spell_b)``, so every join group
+    holds at most about ``PAIR_CHUNK ** 2`` candidate pairs and the hot
+    creature's work spreads over ``k * k`` tasks.  Other creatures keep
+    ``k = 1``.  The hot-creature table has at most ``edges / PAIR_CHUNK`` rows;
+    it is joined normally, so adaptive execution broadcasts it only once its
+    measured size is small.  The output itself holds every co-occurring pair.
     """
-    a = edges.select(F.col("target").alias("c"), F.col("source").alias("spell_a"))
-    b = edges.select(F.col("target").alias("c"), F.col("source").alias("spell_b"))
+    e = edges.select(F.col("target").alias("c"), F.col("source").alias("spell"))
+    hot = (
+        e.groupBy("c")
+        .agg(F.count("*").alias("n"))
+        .filter(F.col("n") > PAIR_CHUNK)
+        .select("c", F.ceil(F.col("n") / PAIR_CHUNK).cast("int").alias("k"))
+    )
+    e = e.join(hot, "c", "left").select("c", "spell", F.coalesce("k", F.lit(1)).alias("k"))
+    bucket = F.pmod(F.xxhash64("spell"), F.col("k")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("k") - 1))
+    a = e.select("c", bucket.alias("i"), every.alias("j"), F.col("spell").alias("spell_a"))
+    b = e.select("c", every.alias("i"), bucket.alias("j"), F.col("spell").alias("spell_b"))
     return (
-        a.join(b, "c")
+        a.join(b, ["c", "i", "j"])
         .filter(F.col("spell_a") < F.col("spell_b"))
         .groupBy("spell_a", "spell_b")
         .agg(F.count("*").alias("n_creatures"))

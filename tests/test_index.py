@@ -89,3 +89,22 @@ def test_approx_counts_close_to_exact(spark):
     assert abs(est["Cold"] - 60) <= max(2, 0.05 * 60)
     top = {r["spell"]: r["approx_count"] for r in I.approx_top_spells(p).collect()}
     assert set(top) == {"Hot", "Cold"}
+
+
+def test_cooccurrence_splits_hot_creatures(spark, monkeypatch):
+    import itertools
+
+    monkeypatch.setattr(I, "PAIR_CHUNK", 2)
+    # One creature name with many spells (as when many pages share a name), one with few.
+    rows = [("h1", "Hydra", [f"S{i}" for i in range(9)] + ["S3"]), ("i1", "Imp", ["S1", "S2", "T"]),
+            ("h2", "Hydra", ["U", "S0"])]
+    edges = I.graph_edges(I.explode_postings(_records(spark, rows)))
+    got = {(r["spell_a"], r["spell_b"]): r["n_creatures"] for r in I.spell_cooccurrence(edges).collect()}
+    spells_of = {}
+    for _, name, spells in rows:
+        spells_of.setdefault(name, set()).update(spells)
+    want = {}
+    for spells in spells_of.values():
+        for x, y in itertools.combinations(sorted(spells), 2):
+            want[(x, y)] = want.get((x, y), 0) + 1
+    assert got == want
