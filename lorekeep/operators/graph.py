@@ -16,6 +16,7 @@ salt buckets, so no single task holds all of its edges.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,29 @@ def node_degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def fixed_partitioning(spark: SparkSession):
+    """Plan and run the enclosed actions without adaptive execution.
+
+    The rank rounds rely on the persisted node and link tables keeping their
+    hash partitioning, so that each round joins them without moving them;
+    skew is already handled by salting and the partition count is fixed, so
+    run-time re-planning has nothing to gain there and costs a re-plan per
+    stage.
+    """
+    conf = spark.conf
+    key = "spark.sql.adaptive.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+
+
 class PageRank:
     """Prepared link graph for repeated damped PageRank rounds.
 
@@ -102,24 +126,15 @@ class PageRank:
         nodes = deg.select(
             "node", "outdeg", F.greatest(F.lit(1), F.ceil(F.col("outdeg") / SALT_CHUNK)).cast("int").alias("n_salt")
         )
-        conf = self.spark.conf
         # A cached plan reports its hash partitioning (so later joins on the
         # same keys skip the shuffle) only when it was planned without
         # adaptive execution, which may otherwise re-partition it.
-        key = "spark.sql.adaptive.enabled"
-        before = conf.get(key, None)
-        conf.set(key, "false")
-        try:
+        with fixed_partitioning(self.spark):
             self.nodes = nodes.repartition(self.partitions, "node").persist(StorageLevel.MEMORY_AND_DISK)
             links = pairs.join(self.nodes.withColumnRenamed("node", "src"), "src").select(
                 "src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst"
             )
             self.links = links.repartition(self.partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-        finally:
-            if before is None:
-                conf.unset(key)
-            else:
-                conf.set(key, before)
         self.links.count()
         pairs.unpersist()
 
@@ -164,11 +179,12 @@ class PageRank:
         """
         done = self.last_completed(rounds) if resume else 0
         ranks = self.initial() if done == 0 else self.read_round(done)
-        for k in range(done + 1, rounds + 1):
-            ranks = self.step(ranks)
-            if k % every == 0 or k == rounds:
-                ranks.write.mode("overwrite").parquet(self.round_path(k))
-                ranks = self.read_round(k)
+        with fixed_partitioning(self.spark):
+            for k in range(done + 1, rounds + 1):
+                ranks = self.step(ranks)
+                if k % every == 0 or k == rounds:
+                    ranks.write.mode("overwrite").parquet(self.round_path(k))
+                    ranks = self.read_round(k)
         return ranks
 
     def read_round(self, k: int) -> DataFrame:
@@ -219,23 +235,24 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
     d = float(damping)
     first = pr.step(pr.initial())
     state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"), "outdeg", "n_salt")
-    for k in range(2, rounds + 1):
-        active = state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank"))
-        share = active.select(
-            F.col("node").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
-            (F.col("delta") / F.col("outdeg")).alias("share"),
-        )
-        sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
-        moved = F.lit(d) * F.coalesce("s", F.lit(0.0))
-        state = state.join(sums, "node", "left").select(
-            "node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
-        )
-        # Each round reads the state twice (senders and receivers): write it so
-        # the plan does not double with every round.
-        path = os.path.join(folder, f"delta={k}")
-        state.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-        if state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank")).limit(1).count() == 0:
-            break  # nothing left to send: later rounds would change no rank
+    with fixed_partitioning(spark):
+        for k in range(2, rounds + 1):
+            active = state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank"))
+            share = active.select(
+                F.col("node").alias("src"),
+                F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
+                (F.col("delta") / F.col("outdeg")).alias("share"),
+            )
+            sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
+            moved = F.lit(d) * F.coalesce("s", F.lit(0.0))
+            state = state.join(sums, "node", "left").select(
+                "node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
+            )
+            # Each round reads the state twice (senders and receivers): write it so
+            # the plan does not double with every round.
+            path = os.path.join(folder, f"delta={k}")
+            state.write.mode("overwrite").parquet(path)
+            state = spark.read.parquet(path)
+            if state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank")).limit(1).count() == 0:
+                break  # nothing left to send: later rounds would change no rank
     return state.select("node", "rank")
