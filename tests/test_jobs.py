@@ -1,4 +1,5 @@
-"""Whole jobs on the sf0.01 tables against exact or brute-force statements of their results."""
+"""Whole jobs on the sf0.01 tables and on the odd-row tables (nulls, repeated rows
+and keys) against exact or brute-force statements of their results."""
 
 import os
 
@@ -9,9 +10,12 @@ from lorekeep.operators import graph as G
 from lorekeep.plans import bestiary, links, site, spells
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(data_dir, request):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def _python_pagerank(edges, rounds=20, d=0.85):
@@ -106,3 +110,88 @@ def test_pagerank_of_edge_list_matches_python_rounds(spark, tables):
     pairs = [(r["src"], r["dst"]) for r in links.distinct_edges(spark, tables).collect()]
     got = {r["node"]: r["rank"] for r in G.pagerank(spark, links.distinct_edges(spark, tables)).collect()}
     assert got == pytest.approx(_python_pagerank(pairs), rel=1e-9)
+
+
+def _norm(s):
+    return regex.sub(r"[^\p{L}\p{N}]", "", s.lower())
+
+
+def _plain(v):
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    return v
+
+
+def test_spell_catalogue_diff_brute_force(spark, tables):
+    fields = ["title", "school", "classes", "casting", "effects", "description"]
+    newest = {}
+    for r in spells.spell_docs_parse(spark, tables).collect():
+        if r["url"] is None:
+            continue
+        key = (r["exported_at"], r["doc_id"])
+        if r["url"] not in newest or key > newest[r["url"]][0]:
+            newest[r["url"]] = (key, r)
+    old = {u: {f: _plain(r[f]) for f in fields} for u, (_, r) in newest.items()}
+    new = {r["url"]: {f: _plain(r[f]) for f in fields} for r in spells.build_spells(spark, tables).collect()}
+    want = {}
+    for u in new.keys() - old.keys():
+        want[u] = ("added", [])
+    for u in old.keys() - new.keys():
+        want[u] = ("removed", [])
+    for u in old.keys() & new.keys():
+        diff = sorted(f for f in fields if old[u][f] != new[u][f])
+        if diff:
+            want[u] = ("changed", diff)
+    got = {r["url"]: (r["change"], list(r["changed_fields"])) for r in spells.spell_catalogue_diff(spark, tables).collect()}
+    assert got == want
+
+
+def test_creature_catalogue_diff_brute_force(spark, tables):
+    from lorekeep.tables import load
+
+    def key(r):
+        return (r["name"], None if r["spells"] is None else tuple(r["spells"]))
+
+    old = {}
+    for r in load(spark, tables, "creature_records").collect():
+        old.setdefault(r["link"], set()).add(key(r))
+    new = {r["link"]: key(r) for r in bestiary.build_creatures(spark, tables).collect()}
+    want = {}
+    for link in new.keys() - old.keys():
+        want[link] = ("added", 0)
+    for link in old.keys() - new.keys():
+        want[link] = ("removed", len(old[link]))
+    for link in old.keys() & new.keys():
+        if old[link] != {new[link]}:
+            want[link] = ("changed", len(old[link]))
+    got = {r["link"]: (r["change"], r["n_old_rows"]) for r in bestiary.creature_catalogue_diff(spark, tables).collect()}
+    assert got == want
+
+
+def test_description_word_index_brute_force(spark, tables):
+    import html
+
+    want = {}
+    for r in spells.build_spells(spark, tables).collect():
+        for p in r["description"] or []:
+            text = html.unescape(regex.sub(r"<[^>]*>", "", p))
+            for w in regex.findall(r"[\p{L}\p{N}]+", text):
+                k = (w.lower(), r["url"])
+                want[k] = want.get(k, 0) + 1
+    got = {(r["word"], r["url"]): r["n_occurrences"] for r in spells.description_word_index(spark, tables).collect()}
+    assert got == want
+
+
+def test_spell_refs_resolved_brute_force(spark, tables):
+    by_form = {}
+    for r in spells.build_spells(spark, tables).collect():
+        if r["title"] is not None:
+            by_form.setdefault(_norm(r["title"]), set()).add(r["url"])
+    creatures = {}
+    for r in bestiary.explode_postings(spark, tables).collect():
+        creatures.setdefault(r["spell"], set()).add(r["creature"])
+    want = {s: (sorted(by_form.get(_norm(s), ())), len(c)) for s, c in creatures.items()}
+    got = {r["spell"]: (list(r["urls"]), r["n_creatures"]) for r in spells.spell_refs_resolved(spark, tables).collect()}
+    assert got == want
