@@ -74,10 +74,15 @@ def test_crawl_rank_matches_python_rounds(spark, tables):
     assert got == pytest.approx(want, rel=1e-9)
 
 
-def test_search_job_reports_count_and_titles(spark, tables):
-    rows = spells.search_sql(spark, tables).collect()
+@pytest.mark.parametrize("search, job", [
+    ("search_sql", "spell_search_sql_job"),
+    ("search_any_entry", "spell_search_any_entry_job"),
+    ("search_positional", "spell_search_positional_job"),
+])
+def test_search_job_reports_count_and_titles(spark, tables, search, job):
+    rows = getattr(spells, search)(spark, tables).collect()
     titles = sorted((r["title"] or "") for r in rows)
-    got = spells.spell_search_sql_job(spark, tables).collect()
+    got = getattr(spells, job)(spark, tables).collect()
     assert [(r["n"], r["titles"]) for r in got] == [(len(rows), " | ".join(titles))]
 
 
@@ -195,3 +200,23 @@ def test_spell_refs_resolved_brute_force(spark, tables):
     want = {s: (sorted(by_form.get(_norm(s), ())), len(c)) for s, c in creatures.items()}
     got = {r["spell"]: (list(r["urls"]), r["n_creatures"]) for r in spells.spell_refs_resolved(spark, tables).collect()}
     assert got == want
+
+
+def test_creature_catalogue_build_saves_valid_arrays(spark, tables, scratch):
+    import glob
+    import json
+
+    got = bestiary.creature_catalogue_build(spark, tables, out=scratch, shards=3)
+    want = bestiary.build_creatures(spark, tables)
+
+    def rows(df):
+        return sorted((r["link"], r["name"], None if r["spells"] is None else tuple(r["spells"])) for r in df.collect())
+
+    assert rows(got) == rows(want)
+    saved = []
+    for f in glob.glob(os.path.join(scratch, "creatures", "**", "part-*"), recursive=True):
+        with open(f, encoding="utf-8") as fh:
+            doc = json.load(fh)
+        assert isinstance(doc, list)
+        saved.extend(doc)
+    assert sorted(d["link"] for d in saved) == sorted(r[0] for r in rows(want))
