@@ -19,7 +19,7 @@ import os
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.session import run_folder
@@ -235,9 +235,10 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
     d = float(damping)
     first = pr.step(pr.initial())
     state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"), "outdeg", "n_salt")
+    active_rule = F.abs("delta") > F.lit(tolerance) * F.col("rank")
     with fixed_partitioning(spark):
         for k in range(2, rounds + 1):
-            active = state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank"))
+            active = state.filter(active_rule)
             share = active.select(
                 F.col("node").alias("src"),
                 F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
@@ -249,10 +250,13 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
                 "node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
             )
             # Each round reads the state twice (senders and receivers): write it so
-            # the plan does not double with every round.
+            # the plan does not double with every round.  The sources still above
+            # the tolerance are counted while writing, not by another job; a
+            # retried task can only raise the count, and only zero is acted on.
             path = os.path.join(folder, f"delta={k}")
-            state.write.mode("overwrite").parquet(path)
+            seen = Observation(f"approx_pagerank_{k}")
+            state.observe(seen, F.count(F.when(active_rule, 1)).alias("active")).write.mode("overwrite").parquet(path)
             state = spark.read.parquet(path)
-            if state.filter(F.abs("delta") > F.lit(tolerance) * F.col("rank")).limit(1).count() == 0:
+            if seen.get["active"] == 0:
                 break  # nothing left to send: later rounds would change no rank
     return state.select("node", "rank")

@@ -88,3 +88,14 @@ def test_approx_pagerank_within_one_percent_on_edge_list(spark, scratch, data_di
     assert set(approx) == set(exact)
     worst = max(abs(approx[k] - v) / v for k, v in exact.items())
     assert worst <= 0.01
+
+
+def test_approx_pagerank_stops_once_nothing_moves(spark, scratch):
+    import os
+
+    pairs = _pairs(spark, [("a", "b"), ("b", "c")])
+    got = _ranks(G.approx_pagerank(spark, pairs, folder=scratch))
+    assert got == _ranks(G.pagerank(spark, pairs, folder=scratch + "/exact"))
+    assert got == {"a": 0.15, "b": 0.2775}
+    # Round 3 moves nothing, so no later round is run.
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("delta=")) == ["delta=2", "delta=3"]
