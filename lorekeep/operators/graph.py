@@ -254,7 +254,7 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
             # the tolerance are counted while writing, not by another job; a
             # retried task can only raise the count, and only zero is acted on.
             path = os.path.join(folder, f"delta={k}")
-            seen = Observation(f"approx_pagerank_{k}")
+            seen = Observation()
             state.observe(seen, F.count(F.when(active_rule, 1)).alias("active")).write.mode("overwrite").parquet(path)
             state = spark.read.parquet(path)
             if seen.get["active"] == 0:

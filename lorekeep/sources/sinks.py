@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lorekeep.sources import store
+
 GEXF_NS = "http://www.gexf.net/1.2draft"
 GEXF_VIZ_NS = "http://www.gexf.net/1.2draft/viz"
 
@@ -51,9 +53,8 @@ def write_json_array(df: DataFrame, path: str, shards: int = 1, key: str | None
             F.when(F.col("i") == 1, "[").otherwise(""), F.col("j"), F.when(F.col("i") == F.col("n"), "]").otherwise(",")
         ).alias("value"),
     )
-    if lines.limit(1).count() == 0:
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode(mode).text(path)
-        return
+    # Written in one pass; a write of no rows makes no ``shard=N`` folder, and
+    # then this call's own empty output is replaced by one ``[]`` file.
     (
         lines.repartition(shards, "shard")
         .sortWithinPartitions("shard", "i")
@@ -62,6 +63,8 @@ def write_json_array(df: DataFrame, path: str, shards: int = 1, key: str | None
         .partitionBy("shard")
         .text(path)
     )
+    if not any(n.startswith("shard=") for n in store.list_names(spark, path)):
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_json_array(spark, path: str, schema: T.StructType) -> DataFrame:
