@@ -116,3 +116,20 @@ def extract_creature_name(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_spell_refs(spark: SparkSession, tables: str) -> DataFrame:
     return P.extract_spell_refs(P.scanned_pages(_pages(spark, tables)))
+
+
+def page_fetch_failures_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """``(day, http_status, n_failed, n_urls)``: unusable fetches per day and status, to watch crawl health.
+
+    A fetch is unusable when it is not a 200 with a non-empty body, so a 200
+    with an empty body counts under status 200.  ``day`` is the calendar day
+    of ``fetched_at`` in the session time zone (UTC in the recommended
+    settings).  Both counts are combined map-side; the distinct URL count is
+    planned as a first aggregate on ``(day, status, url)``, so one busy day
+    spreads over many tasks.
+    """
+    pages = _pages(spark, tables)
+    failed = pages.filter(~is_successful(pages))
+    return failed.groupBy(F.to_date("fetched_at").alias("day"), F.col("http_status").cast("int")).agg(
+        F.count("*").cast("bigint").alias("n_failed"), F.countDistinct("url").cast("bigint").alias("n_urls")
+    )
