@@ -217,6 +217,28 @@ def orphan_spell_refs(spark: SparkSession, tables: str) -> DataFrame:
     return cited.join(titles, "nf", "left_anti").select("spell", "n_creatures")
 
 
+def spell_refs_unresolved_by_creature(spark: SparkSession, tables: str) -> DataFrame:
+    """``(link, unresolved, n_unresolved)``: per scraped creature page, the cited spells no page title names.
+
+    ``unresolved`` holds the distinct non-empty spell strings of the page's
+    records whose normal form matches no spell page title, sorted; pages whose
+    citations all resolve give no row.  It points at scraping errors page by
+    page.  The (link, spell) pairs are deduplicated before the anti-join with
+    the distinct title forms, and grouped per page only at the end.
+    """
+    records = load(spark, tables, "creature_records")
+    cited = (
+        records.select("link", F.explode("spells").alias("spell"))
+        .filter(F.col("spell").isNotNull() & (F.col("spell") != ""))
+        .distinct()
+    )
+    titles = _titles(spark, tables).select("nf").distinct()
+    missing = cited.withColumn("nf", normal_form(F.col("spell"))).join(titles, "nf", "left_anti")
+    return missing.groupBy("link").agg(F.sort_array(F.collect_set("spell")).alias("unresolved")).select(
+        "link", "unresolved", F.size("unresolved").cast("bigint").alias("n_unresolved")
+    )
+
+
 def spell_refs_resolved(spark: SparkSession, tables: str) -> DataFrame:
     """Each cited spell name with the sorted urls of spell pages whose title has its normal form."""
     cited = _cited(spark, tables).withColumn("nf", normal_form(F.col("spell")))

@@ -220,3 +220,17 @@ def test_creature_catalogue_build_saves_valid_arrays(spark, tables, scratch):
         assert isinstance(doc, list)
         saved.extend(doc)
     assert sorted(d["link"] for d in saved) == sorted(r[0] for r in rows(want))
+
+
+def test_unresolved_refs_per_creature_page(spark, tables):
+    from lorekeep.tables import load
+
+    titles = {_norm(r["title"]) for r in spells.build_spells(spark, tables).collect() if r["title"] is not None}
+    want = {}
+    for r in load(spark, tables, "creature_records").collect():
+        for s in r["spells"] or []:
+            if s and _norm(s) not in titles:
+                want.setdefault(r["link"], set()).add(s)
+    got = {r["link"]: (list(r["unresolved"]), r["n_unresolved"])
+           for r in spells.spell_refs_unresolved_by_creature(spark, tables).collect()}
+    assert got == {k: (sorted(v), len(v)) for k, v in want.items()}
