@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, packing, quality_rules
+from lorekeep.llm import line_dedup, mixing, packing, quality_model, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,35 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in the packed training sequences."""
     return packing.pack(_table(spark, tables_dir, "documents"))
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """(key, label, text) of the labelled documents outside the held-out fold.
+
+    A document with several labels gets the more frequent one; ties count as 1.
+    """
+    labels = (
+        _table(spark, tables_dir, "labels").where(fold("doc_id", folds) != held_out)
+        .groupBy("doc_id").agg(F.round(F.avg(label)).cast("int").alias("label"))
+    )
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.join(labels, "doc_id").withColumnRenamed("doc_id", "key")
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to; null ids count as id ''."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score of every document; a quarter of the labels stays unseen."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "text")
+    scored = quality_model.score(docs, quality_model.train(_labelled(spark, tables_dir, "quality", 4, 2)))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic; a fifth of the labels stays unseen."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text")
+    scored = toxicity.score(docs, toxicity.train(_labelled(spark, tables_dir, "toxic", 5, 0)))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
