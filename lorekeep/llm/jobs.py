@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, packing, quality_model, quality_rules, toxicity
+from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text")
     scored = toxicity.score(docs, toxicity.train(_labelled(spark, tables_dir, "toxic", 5, 0)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by five-word shingles."""
+    return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents"))
