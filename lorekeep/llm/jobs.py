@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, similar_vectors, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by five-word shingles."""
     return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings that point nearly the same way."""
+    return similar_vectors.similar_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
