@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, similar_vectors, toxicity
+from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, similar_vectors, toxicity, warc
+from lorekeep.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings that point nearly the same way."""
     return similar_vectors.similar_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back."""
+    return warc.archived_pages(spark, _table(spark, tables_dir, "pages"), run_folder(spark, "archives"))
