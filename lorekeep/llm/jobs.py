@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, similar_vectors, toxicity, warc
+from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, repeats, similar_vectors, toxicity, warc
 from lorekeep.session import run_folder
 
 
@@ -78,3 +78,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and list the records read back."""
     return warc.archived_pages(spark, _table(spark, tables_dir, "pages"), run_folder(spark, "archives"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats, byte for byte, somewhere in the corpus."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorekeep.llm.words import word_count, words
+from lorekeep.llm.words import computed, word_count, words
 from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
@@ -130,7 +130,7 @@ def draw_slots(sources: DataFrame) -> DataFrame:
     last slot of the partial pass takes only the words still missing.
     """
     size, blocks = F.col("source_size"), F.col("blocks")
-    plan = (
+    plan = computed(
         sources.where("source_size > 0")
         .withColumn("blocks", F.ceil(size / BLOCK_WORDS))
         .withColumn("wanted", F.round("target").cast("long"))
@@ -139,10 +139,10 @@ def draw_slots(sources: DataFrame) -> DataFrame:
         # One block more than the rest fills, as the short last block may be among them.
         .withColumn("slots", F.col("passes") * blocks + F.least(blocks, F.ceil(F.col("rest") / BLOCK_WORDS) + 1))
         .withColumn("short", blocks * BLOCK_WORDS - size)
-        .withColumn("short_at", permuted(blocks - 1, blocks, F.xxhash64("nth", "passes"), invert=True))
         .withColumn("first", F.coalesce(F.sum("slots").over(
             Window.orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
+        .withColumn("all_slots", F.sum("slots").over(Window.partitionBy())),
+        short_at=permuted(blocks - 1, blocks, F.xxhash64("nth", "passes"), invert=True),
     )
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))))
     lo = F.col("run") * SLOTS_PER_ROW
@@ -151,8 +151,7 @@ def draw_slots(sources: DataFrame) -> DataFrame:
     )
     place, turn = F.col("i") % blocks, F.floor(F.col("i") / blocks)
     drawn = (
-        i.withColumn("turn", turn)
-        .withColumn("block", permuted(place, blocks, F.xxhash64("nth", "turn")))
+        computed(i.withColumn("turn", turn), block=permuted(place, blocks, F.xxhash64("nth", "turn")))
         .withColumn("length", F.lit(BLOCK_WORDS) - F.when(F.col("block") == blocks - 1, F.col("short")).otherwise(0))
         .withColumn("before", place * BLOCK_WORDS - F.when(F.col("short_at") < place, F.col("short")).otherwise(0))
         .withColumn(

@@ -190,5 +190,23 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     least = named.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     component = F.coalesce("least", "doc_id")
     return named.join(least, "group", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"
+    )
+
+
+def keep_one_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document left of each near-duplicate group: that of the least doc_id.
+
+    Of rows that repeat the least id, one stays.  Texts without words are
+    groups of their own.
+    """
+    kept = (
+        duplicate_groups(docs).where("kept").groupBy(F.col("component_id").alias("kept_id"))
+        .agg(F.min_by("text_key", F.struct(F.col("text_key").isNull(), "text_key")).alias("kept_text"))
+    )
+    text_key = F.md5("text")
+    return (
+        docs.withColumn("text_key", text_key)
+        .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("text_key").eqNullSafe(F.col("kept_text")), "left_semi")
+        .dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
     )

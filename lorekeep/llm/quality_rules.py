@@ -15,11 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.llm.words import WORD, whole_text, words
+from lorekeep.llm.words import WORD, computed, whole_text, words
 
 SHINGLE = 8
 SAMPLE_ROWS = 2000
 SYMBOLS = "[#*$%&|<>]"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 # Rejecting conditions besides the base rule, on the columns of `text_statistics`.
 RULES: Mapping[str, Column | str] = {
@@ -51,18 +52,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lambda a: a["n"],
     )
     lines = F.filter(F.split(whole_text("text"), "\n"), lambda line: line.rlike(WORD))
-    return (
-        docs.withColumn("_words", words("text"))
-        .withColumn("_hashes", F.when(last >= 0, hashes))
-        .withColumn("_by_hash", F.when(F.size("_hashes") > F.size(F.array_distinct("_hashes")), by_hash))
-        .withColumn("_lines", lines)
-        .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-        .withColumn("n_symbols", F.regexp_count(whole_text("text"), F.lit(SYMBOLS)).cast("long"))
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("n_repeat_words", F.coalesce(F.when(F.col("_by_hash").isNotNull(), cover), F.lit(0)).cast("long"))
-        .drop("_words", "_hashes", "_by_hash", "_lines")
-        .withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
+    out = computed(docs.drop(*STATISTICS), _words=words("text"), _lines=lines)
+    out = computed(out, _hashes=F.when(last >= 0, hashes))
+    out = computed(out, _by_hash=F.when(F.size("_hashes") > F.size(F.array_distinct("_hashes")), by_hash))
+    out = computed(
+        out,
+        n_words=F.size("_words").cast("long"),
+        word_chars=F.length(F.array_join("_words", "")).cast("long"),
+        n_symbols=F.regexp_count(whole_text("text"), F.lit(SYMBOLS)).cast("long"),
+        n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        n_repeat_words=F.coalesce(F.when(F.col("_by_hash").isNotNull(), cover), F.lit(0)).cast("long"),
+    )
+    return out.drop("_words", "_hashes", "_by_hash", "_lines").withColumn(
+        "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     )
 
 

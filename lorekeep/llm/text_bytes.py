@@ -31,12 +31,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int, known: dict = {}) -> np.ndarray:
-    if len(known.get(base, ())) < n:
+_known_powers: dict[np.uint64, np.ndarray] = {}
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, kept for the next call."""
+    if len(_known_powers.get(base, ())) < n:
         steps = np.full(max(n, BLOCK_BYTES), base, dtype=np.uint64)
         steps[0] = 1
-        known[base] = np.cumprod(steps)
-    return known[base][:n]
+        _known_powers[base] = np.cumprod(steps)
+    return _known_powers[base][:n]
 
 
 class Texts(NamedTuple):
@@ -86,8 +90,8 @@ def word_hashes(texts: Texts, fold_case: bool = False) -> Words:
     begins = np.flatnonzero(begins)
     if not len(begins):
         return Words(np.zeros(0, np.uint64), np.zeros(len(starts), np.int64))
-    values = (_FOLDED if fold_case else _BYTES)[data] * _powers(_STEP, len(data))
-    sums = np.add.reduceat(values, begins) * _powers(_STEP_BACK, len(data))[begins]
+    values = (_FOLDED if fold_case else _BYTES)[data] * powers(_STEP, len(data))
+    sums = np.add.reduceat(values, begins) * powers(_STEP_BACK, len(data))[begins]
     return Words(mixed(sums), np.searchsorted(begins, starts))
 
 
@@ -104,7 +108,7 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if not out_starts[-1]:
         return np.zeros(0, np.uint64), out_starts
     padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
-    factors = _powers(_STEP, size + 1)[1:]
+    factors = powers(_STEP, size + 1)[1:]
     rolled = sum(padded[k : k + len(hashes)] * factors[k] for k in range(size))
     for i in np.flatnonzero((counts > 0) & (counts < size)):
         own = hashes[starts[i] : starts[i + 1]]

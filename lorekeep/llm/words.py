@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,3 +20,12 @@ def words(text: str | Column) -> Column:
 
 def word_count(text: str | Column) -> Column:
     return F.size(words(text)).cast("long")
+
+
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, each computed once per row.
+
+    The optimizer may copy an ordinary column's expression into every filter
+    and lambda that uses it.  A generator of one row stops that.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
