@@ -34,7 +34,9 @@ SIMILAR_PERCENT = 75
 COORDINATES = 48
 # A pair at 75 % similarity agrees in 36 coordinates on average; in fewer than 24 about once in 30,000.
 MATCHES = 24
-HEADS_TRIED = 3
+HEADS_TRIED = 5
+# A long list is compared in squares of about this many sets a side.
+SIDE = 1000
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -82,8 +84,13 @@ def _matches(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
 
+def _near_size(a: str, b: str) -> str:
+    """Whether sets of these sizes can be similar enough: the union is at least the larger."""
+    return f"100 * least({a}, {b}) >= {SIMILAR_PERCENT} * greatest({a}, {b})"
+
+
 def posting_lists(sets: DataFrame) -> DataFrame:
-    """(coordinate, value, set_id, signature): the rare-first prefix of every signature.
+    """(coordinate, value, set_id, posted, n_shingles, signature): the rare-first prefix of every signature.
 
     Values that a single set has are not posted, though they take their
     places in the order.
@@ -95,21 +102,18 @@ def posting_lists(sets: DataFrame) -> DataFrame:
         posted.join(shared, ["coordinate", "value"])
         .groupBy("set_id").agg(ordered.alias("order"))
         .where(F.size("order") >= MATCHES)
-        .select("set_id", F.explode(F.slice("order", F.lit(1), F.size("order") - MATCHES + 1)).alias("entry"))
-        .select("entry.coordinate", "entry.value", "set_id")
-        .join(sets.select("set_id", "signature"), "set_id")
+        .select("set_id", F.slice("order", F.lit(1), F.size("order") - MATCHES + 1).alias("entries"))
+        .select("set_id", F.col("entries.coordinate").alias("posted"), F.explode("entries").alias("entry"))
+        .select("entry.coordinate", "entry.value", "set_id", "posted")
+        .join(sets.select("set_id", "n_shingles", "signature"), "set_id")
     )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, shingles of a, shingles of b) to the pairs (a, b) similar enough."""
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = len(a) + len(b) - len(np.union1d(a, b))
-            keep.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both))
-        yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
+        pairs = zip(*([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (2, 3)))
+        yield batch.filter(pa.array([_similar(a, b) for a, b in pairs], pa.bool_())).select([0, 1])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,17 +125,59 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["set_id", "shingles"])
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    keyed = sets.join(wanted, "set_id").select("set_id", F.col("doc_id").alias("of"), F.col("text_key").alias("with_text"))
+def full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the sets in ``wanted``, from one text of each."""
+    keyed = sets.join(wanted.select("set_id").distinct(), "set_id").select(
+        "set_id", F.col("doc_id").alias("of"), F.col("text_key").alias("with_text")
+    )
     texts = docs.join(keyed, F.expr("doc_id <=> of AND md5(text) = with_text")).dropDuplicates(["set_id"])
     full = texts.select("set_id", "text").mapInArrow(_shingles, "set_id binary, shingles binary")
-    full = write_table(full, run_folder(docs.sparkSession, "shingle-sets"))
-    return (
-        pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(_confirm, "a binary, b binary")
-    )
+    return write_table(full, run_folder(docs.sparkSession, "shingle-sets"))
+
+
+def _link_square(square: pa.Table) -> pa.Table:
+    """Links between different components within one square of a posting list.
+
+    A pair is compared in the first list that both are posted in, and not at
+    all once links found here have joined its components.
+    """
+    side, one_side = square["side"].to_numpy(), square["i"][0].as_py() == square["j"][0].as_py()
+    coordinate = square["coordinate"][0].as_py()
+    signature = np.stack(square["signature"].to_pylist()).astype(np.int32)
+    posted = np.zeros(signature.shape, bool)
+    for row, own in zip(posted, square["posted"].to_pylist()):
+        row[own] = True
+    labels = np.unique(np.array(square["component"].to_pylist(), object), return_inverse=True)[1]
+    size = square["n_shingles"].to_numpy()
+    shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in square["shingles"]]
+    joined = list(range(labels.max() + 1))
+
+    def root(x: int) -> int:
+        while joined[x] != x:
+            joined[x] = x = joined[joined[x]]
+        return x
+
+    links = []
+    for i in range(len(size) - 1):
+        rest = slice(i + 1, None)
+        same = signature[rest] == signature[i]
+        near = 100 * np.minimum(size[rest], size[i]) >= SIMILAR_PERCENT * np.maximum(size[rest], size[i])
+        near &= (labels[rest] != labels[i]) & (same.sum(axis=1) >= MATCHES)
+        near &= ~(same & posted[rest] & posted[i])[:, :coordinate].any(axis=1)
+        if not one_side:
+            near &= side[rest] != side[i]
+        for j in np.flatnonzero(near) + i + 1:
+            a, b = root(labels[i]), root(labels[j])
+            if a != b and _similar(shingles[i], shingles[j]):
+                joined[a] = b
+                links.append((i, int(j)))
+    ids = square["set_id"].combine_chunks()
+    return pa.table({n: ids.take(pa.array([link[k] for link in links], pa.int64())) for k, n in enumerate("ab")})
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both)
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -146,21 +192,25 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     rows = write_table(shingle_sets(docs), run_folder(spark, "signatures"))
-    one = F.min_by(F.struct("doc_id", "text_key", "signature"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
+    one = F.min_by(F.struct("doc_id", "text_key", "n_shingles", "signature"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(one.alias("one")).select("set_id", "one.*")
     sets = write_table(sets, run_folder(spark, "distinct-sets"))
     lists = write_table(posting_lists(sets), run_folder(spark, "posting-lists"))
 
-    heads = lists.groupBy("coordinate", "value").agg(F.min_by(F.struct("set_id", "signature"), F.xxhash64("set_id")).alias("head"))
+    heads = lists.groupBy("coordinate", "value").agg(F.min_by(F.struct("set_id", "n_shingles", "signature"), F.xxhash64("set_id", "coordinate", "value")).alias("head"))
     tried = (
-        lists.join(heads, ["coordinate", "value"]).where("set_id != head.set_id")
+        lists.join(heads, ["coordinate", "value"])
+        .where("set_id != head.set_id").where(_near_size("n_shingles", "head.n_shingles"))
         .select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b"), _matches("signature", "head.signature").alias("n"))
         .where(F.col("n") >= MATCHES).distinct()
         .groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("n", "b")), asc=False), 1, HEADS_TRIED).alias("best"))
         .select("a", F.explode("best.b").alias("b"))
     )
     tried = write_table(tried, run_folder(spark, "head-pairs"))
-    links = write_table(confirmed(tried, sets, docs), run_folder(spark, "head-links"))
+    ends = tried.select(F.col("a").alias("set_id")).union(tried.select("b"))
+    full = full_sets(ends, sets, docs)
+    pairs = tried.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b")
+    links = write_table(pairs.mapInArrow(_confirm, "a binary, b binary"), run_folder(spark, "head-links"))
     first = components(links)
 
     labelled = lists.join(first.toDF("set_id", "component"), "set_id", "left").withColumn(
@@ -168,21 +218,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     split = (
         labelled.groupBy("coordinate", "value", "component").agg(F.count("*").alias("n"))
-        .groupBy("coordinate", "value").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+        .groupBy("coordinate", "value").agg(F.count("*").alias("parts"), F.ceil(F.sum("n") / SIDE).alias("sides"))
         .where("parts > 1").drop("parts")
     )
-    mixed = labelled.join(split, ["coordinate", "value"])
-    mixed = write_table(mixed, run_folder(spark, "mixed-lists"))
-    across = F.expr(
-        "l.coordinate = r.coordinate AND l.value = r.value AND l.component != r.component"
-        " AND (r.component = r.largest OR l.set_id < r.set_id)"
-    )
-    rest = (
-        mixed.where("component != largest").alias("l").join(mixed.alias("r"), across & (_matches("l.signature", "r.signature") >= MATCHES))
-        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
+    mixed = write_table(labelled.join(split, ["coordinate", "value"]), run_folder(spark, "mixed-lists"))
+    squares = (
+        mixed.join(full_sets(mixed, sets, docs), "set_id")
+        .withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("sides")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
+        .drop("other", "sides")
     )
-    rest = write_table(rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), run_folder(spark, "further-pairs"))
-    links = links.union(confirmed(rest, sets, docs))
+    further = squares.groupBy("coordinate", "value", "i", "j").applyInArrow(_link_square, "a binary, b binary")
+    links = links.union(write_table(further, run_folder(spark, "further-links")))
 
     # Rows are tied together by their sets and, where an id repeats, by the id.
     groups = components(links)
