@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lorekeep.llm.words import WORD, computed, whole_text, words
 
 SHINGLE = 8
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 2000  # about so many rows, drawn from the whole table
 SYMBOLS = "[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -86,7 +86,8 @@ def judge(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     judged alike.  Columns of ``docs`` named like a statistic are replaced.
     """
     judged = text_statistics(docs)
-    sample = text_statistics(docs.limit(SAMPLE_ROWS)).cache()
+    fraction = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    sample = text_statistics(docs.sample(fraction, seed=3)).cache()
     try:
         sample.count()
         order = rule_order(sample.where("NOT base_failed"), rules)
