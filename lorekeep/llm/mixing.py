@@ -210,8 +210,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     keeps its text as it is; of one taken in part, the taken words remain,
     joined by single spaces.
     """
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
-    laid, sources = lay_out(docs, keep=others)
+    row = F.struct(*docs.columns).alias("row")  # apart, whatever its columns are called
+    laid, sources = lay_out(docs.select("doc_id", "source", "text", row), keep=("row",))
     spans = F.sort_array(F.collect_list(F.struct("from_word", "to_word")))
     taken = (
         mixture(laid.select("nth", "offset", "size"), sources)
@@ -224,9 +224,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     mixed = (
         laid.alias("d").where("size > 0")
         .join(taken.alias("t"), F.expr("d.nth = t.nth AND d.offset = t.offset"))
-        .withColumn("all_words", F.when(F.col("taken") < F.col("size"), words("text")))
-        .withColumn("text", F.when(F.col("taken") < F.col("size"), part).otherwise(F.col("text")))
+        .withColumn("all_words", F.when(F.col("taken") < F.col("size"), words("row.text")))
+        .withColumn("text", F.when(F.col("taken") < F.col("size"), part).otherwise(F.col("row.text")))
+    )
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return mixed.select(
+        *[changed.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
     )
-    if "n_chars" in others:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)

@@ -254,7 +254,7 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     )
     text_key = F.md5("text")
     return (
-        docs.withColumn("text_key", text_key)
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("text_key").eqNullSafe(F.col("kept_text")), "left_semi")
-        .dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+        docs.withColumn("_text_key", text_key)
+        .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("_text_key").eqNullSafe(F.col("kept_text")), "left_semi")
+        .dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
     )
