@@ -5,12 +5,14 @@ own; its ``li class="page new parent"`` links join the next frontier.  Each
 URL is visited once, at its least depth, so link cycles end.  Every level is
 one join of the frontier's links with the page table and an anti-join with
 the visited set, written to ``folder/depth=K`` before the next level starts;
-the visited set is simply that folder read back.
+the visited set is the levels of this walk read back.  Each walk writes to a
+new folder of its own, so a reused ``folder`` never hides pages from it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ def expand_subpages(spark: SparkSession, seeds: DataFrame, pages: DataFrame, fol
     URLs already written, so the walk ends after at most one level per stored
     page, hub cycles included.
     """
+    folder = os.path.join(folder, uuid.uuid4().hex)
     info = pages.select("url", "is_hub", "hub_links")
     frontier = seeds.select("url").distinct().join(info, "url")
     depth = 0

@@ -1,13 +1,12 @@
 """Spell page field rules, as Spark Column expressions over inner-HTML blocks.
 
-The rules are regular expressions written for JavaScript, where every match
-of a global pattern is visited and the last one usually wins.  Here each rule
-is ``regexp_extract_all`` per capture group, and "last match" is the last
-element of those arrays; an unmatched optional group comes back as ``''``,
-which stands for JavaScript's ``undefined`` (no group can match empty).
-
-A *word* is ``\\w`` (ASCII letters, digits, ``_``) and white space is
-JavaScript's ``\\s`` (:data:`JS_SPACE`), in both languages' regex dialects.
+A field is a bold label, one white space character and a value that may be
+linked.  The rules read it in that order: `labelled` finds the labels and what
+follows them, `linked_word` takes an anchor off the front of such a text, and
+each field then reads its own kind of tail.  Where several labels of a piece
+give a value, the last one counts.
+
+A *word* is ASCII letters, digits and ``_``; white space is JavaScript's.
 """
 
 from __future__ import annotations
@@ -17,86 +16,117 @@ from pyspark.sql import functions as F
 
 from lorekeep.functions.text import JS_SPACE, JS_SPACE_CHARS, js_trim
 
-W = JS_SPACE_CHARS
-S = JS_SPACE
+WORD = r"\w+"
+PHRASE = rf"[\w{JS_SPACE_CHARS}+?]+"  # what a label of several words holds
+EFFECT_TEXT = rf"^[\w{JS_SPACE_CHARS}()+?]+"
+
+
+def _last(items: Column) -> Column:
+    return F.try_element_at(items, F.lit(-1))
+
+
+def _is(text: Column, pattern: str) -> Column:
+    return text.rlike(f"^(?:{pattern})$")
+
+
+def _start(text: Column, pattern: str) -> Column:
+    """What ``pattern`` matches at the start of ``text``; null if nothing."""
+    found = F.regexp_extract(text, f"^(?:{pattern})", 0)
+    return F.when(found != "", found)
 
-# Casting and effect labels: <b>, word characters / white space / + / ?, </b>, one space.
-LABEL = rf"<b>([\w+{W}?]+)</b>{S}"
-# A run of effect text: word characters, white space, ( ) + ?.
-RUN = rf"[(?\w+{W})?]+"
-# Effect: label, then a plain run, or a one-word anchor followed by a run.
-EFFECT_RE = rf"{LABEL}((({RUN})|(<a.*?>(\w+)</a>({RUN}))))"
-# Effect fallback: one-word label followed by a bare one-word anchor.
-EFFECT_FALLBACK_RE = rf"<b>(\w+)</b>{S}(<a.*?>(\w+)</a>)"
-# Casting: label, then "digits space word", or the rest of the line.
-CASTING_RE = rf"{LABEL}(\d+{S}\w+|.*)"
-# School: one-word label, linked one-word school, then an optional sub-school
-# that is a plain word (optionally in parentheses) or a parenthesised anchor.
-SCHOOL_RE = rf"<b>(\w+)</b>{S}(<a.*?>(\w+)</a>)(({S}\(?(\w+)\)?)|({S}\((<a.*?>(\w+)</a>)\)))?"
-# Class level: an anchor holding word or word/word, a closing tag, one space, digits.
-LEVEL_RE = rf"<a.*?>((\w+)(/(\w+))?)</\w+>{S}(\d+)"
 
+def labelled(text: Column, label: str) -> Column:
+    """``array<struct<label, rest>>``: bold labels of the given form and all text after each.
 
-def _groups(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract_all(s, F.lit(pattern), idx)
+    A label counts only with one white space character behind it, which is
+    not part of ``rest``.
+    """
+    parts = F.split(text, "<b>", -1)
 
+    def read(part: Column, i: Column) -> Column:
+        onward = F.array_join(F.slice(parts, i + 1, F.size(parts)), "<b>")
+        name = F.substring_index(part, "</b>", 1)
+        after = F.substr(onward, F.length(name) + len("</b>") + 1)
+        return F.when(
+            (i > 0) & F.contains(part, F.lit("</b>")) & _is(name, label) & _start(after, JS_SPACE).isNotNull(),
+            F.struct(name.alias("label"), F.substr(after, F.lit(2)).alias("rest")),
+        )
+
+    return F.filter(F.transform(parts, read), lambda x: x.isNotNull())
+
+
+def linked_word(text: Column) -> Column:
+    """``struct<word, link, tail>`` of an anchor around one word at the start of ``text``, or null.
 
-def _last(arr: Column) -> Column:
-    return F.try_element_at(arr, F.lit(-1))
+    The anchor ends at the first ``</a>`` with a lone word before it.
+    """
+    ends = F.split(text, "</a>", -1)
+    held = lambda part: F.substring_index(part, ">", -1)
+    fits = lambda part, i: (i < F.size(ends) - 1) & F.contains(part, F.lit(">")) & _is(held(part), WORD)
+    at = F.array_position(F.transform(ends, fits), True).cast("int")
+    return F.when(
+        text.startswith("<a") & (at > 0),
+        F.struct(
+            held(F.get(ends, at - 1)).alias("word"),
+            F.concat(F.array_join(F.slice(ends, 1, F.greatest(at, F.lit(1))), "</a>"), F.lit("</a>")).alias("link"),
+            F.array_join(F.slice(ends, at + 1, F.size(ends)), "</a>").alias("tail"),
+        ),
+    )
 
 
-def _nz(c: Column) -> Column:
-    return F.when(c == "", None).otherwise(c)
+def _linked(entries: Column) -> Column:
+    """The entries whose text starts with a linked word, as ``struct<label, a>``."""
+    read = F.transform(entries, lambda e: F.struct(e["label"].alias("label"), linked_word(e["rest"]).alias("a")))
+    return F.filter(read, lambda e: e["a"].isNotNull())
 
 
 # -- school ------------------------------------------------------------------
 
 
 def school_of(fragment: Column) -> Column:
-    """``struct<type, value, link, speciality>`` of a header fragment."""
-    labels = _groups(fragment, SCHOOL_RE, 1)
-    found = F.size(labels) > 0
+    """``struct<type, value, link, speciality>`` of a header fragment, all '' without a linked school.
+
+    The speciality follows the school: an anchor in parentheses if the
+    fragment has one anywhere, else a plain word, in parentheses or not.
+    """
+    found = _last(_linked(labelled(fragment, WORD)))
+    tail = found["a"]["tail"]
+    opened = F.regexp_extract(tail, rf"^{JS_SPACE}\((.*)", 1)
+    inner = linked_word(opened)
+    plain = F.regexp_extract(tail, rf"^{JS_SPACE}\(?({WORD})", 1)
     speciality = F.when(
-        F.instr(fragment, "(<a") > 0, _nz(_last(_groups(fragment, SCHOOL_RE, 9)))
-    ).otherwise(_nz(_last(_groups(fragment, SCHOOL_RE, 6))))
+        F.contains(fragment, F.lit("(<a")), F.when(inner["tail"].startswith(")"), inner["word"])
+    ).otherwise(F.when(plain != "", plain))
+    none = F.lit("")
     return F.when(
-        found,
+        found.isNotNull(),
         F.struct(
-            _last(labels).alias("type"),
-            _last(_groups(fragment, SCHOOL_RE, 3)).alias("value"),
-            _last(_groups(fragment, SCHOOL_RE, 2)).alias("link"),
+            found["label"].alias("type"), found["a"]["word"].alias("value"), found["a"]["link"].alias("link"),
             speciality.alias("speciality"),
         ),
-    ).otherwise(
-        F.struct(F.lit("").alias("type"), F.lit("").alias("value"), F.lit("").alias("link"), F.lit("").alias("speciality"))
-    )
+    ).otherwise(F.struct(none.alias("type"), none.alias("value"), none.alias("link"), none.alias("speciality")))
 
 
 # -- class levels ------------------------------------------------------------
 
 
 def _level_entries(piece: Column) -> Column:
-    first = _groups(piece, LEVEL_RE, 2)
-    slash = _groups(piece, LEVEL_RE, 3)
-    second = _groups(piece, LEVEL_RE, 4)
-    digits = _groups(piece, LEVEL_RE, 5)
-    n = F.size(first)
-    at = F.array_position(F.transform(slash, lambda x: x != ""), True)  # 1-based; 0 when none
-
-    def entry(cls: Column, lvl: Column) -> Column:
-        return F.struct(cls.alias("class"), lvl.try_cast("int").alias("level"))
-
-    return (
-        F.when(
-            at > 0,
-            F.array(
-                entry(F.element_at(first, at.cast("int")), F.element_at(digits, at.cast("int"))),
-                entry(F.element_at(second, at.cast("int")), F.element_at(digits, at.cast("int"))),
-            ),
+    """Classes are what stands before a closing tag, levels the number after it."""
+    parts = F.split(piece, "</", -1)
+
+    def read(part: Column, i: Column) -> Column:
+        names = F.split(F.substring_index(part, ">", -1), "/", -1)
+        level = F.regexp_extract(F.get(parts, i + 1), rf"^{WORD}>{JS_SPACE}(\d+)", 1)
+        in_anchor = F.exists(F.slice(parts, 1, i + 1), lambda x: F.contains(x, F.lit("<a")))
+        fits = in_anchor & (level != "") & (F.size(names) <= 2) & F.forall(names, lambda n: _is(n, WORD))
+        return F.when(
+            fits, F.transform(names, lambda n: F.struct(n.alias("class"), level.try_cast("int").alias("level")))
         )
-        .when(n > 0, F.array(entry(_last(first), _last(digits))))
-        .otherwise(F.array(entry(F.lit(""), F.lit(None).cast("string"))))
-    )
+
+    found = F.filter(F.transform(parts, read), lambda x: x.isNotNull())
+    shared = F.get(F.filter(found, lambda x: F.size(x) == 2), F.lit(0))
+    none = F.array(F.struct(F.lit("").alias("class"), F.lit(None).cast("int").alias("level")))
+    return F.coalesce(shared, _last(found), none)
 
 
 def classes_of(level_piece: Column) -> Column:
@@ -109,21 +139,18 @@ def classes_of(level_piece: Column) -> Column:
 
 
 def _casting_entry(line: Column) -> Column:
-    labels = _groups(line, CASTING_RE, 1)
-    found = F.size(labels) > 0
-    listed = F.instr(line, ",") > 0
-    list_values = F.transform(F.split(F.element_at(F.split(line, "</b>", -1), 2), ",", -1), js_trim)
-    return (
-        F.when(~found, F.struct(F.lit("").alias("type"), F.array(F.lit("")).alias("values"), F.lit(False).alias("is_list")))
-        .when(listed, F.struct(_last(labels).alias("type"), list_values.alias("values"), F.lit(True).alias("is_list")))
-        .otherwise(
-            F.struct(
-                _last(labels).alias("type"),
-                F.array(_last(_groups(line, CASTING_RE, 2))).alias("values"),
-                F.lit(False).alias("is_list"),
-            )
-        )
-    )
+    """A label with a list if the line has a comma, else with one value: ``1 standard``, or the whole rest."""
+    labels = labelled(line, PHRASE)
+    amount = lambda e: _start(e["rest"], rf"\d+{JS_SPACE}{WORD}")
+    # A value that is a whole rest takes in any later label.
+    found = F.coalesce(F.get(F.filter(labels, lambda e: amount(e).isNull()), F.lit(0)), _last(labels))
+    listed = F.contains(line, F.lit(","))
+    items = F.transform(F.split(F.get(F.split(line, "</b>", -1), F.lit(1)), ",", -1), js_trim)
+    one = F.array(F.coalesce(amount(found), found["rest"]))
+    return F.when(
+        found.isNotNull(),
+        F.struct(found["label"].alias("type"), F.when(listed, items).otherwise(one).alias("values"), listed.alias("is_list")),
+    ).otherwise(F.struct(F.lit("").alias("type"), F.array(F.lit("")).alias("values"), F.lit(False).alias("is_list")))
 
 
 def casting_of(block: Column) -> Column:
@@ -135,24 +162,25 @@ def casting_of(block: Column) -> Column:
 
 
 def _effect_entry(piece: Column) -> Column:
-    labels = _groups(piece, EFFECT_RE, 1)
-    n = F.size(labels)
-    anchor = _last(_groups(piece, EFFECT_RE, 5))
-    value = F.when(
-        anchor != "", F.concat(_last(_groups(piece, EFFECT_RE, 6)), _last(_groups(piece, EFFECT_RE, 7)))
-    ).otherwise(_last(_groups(piece, EFFECT_RE, 3)))
-    link = F.coalesce(_last(F.filter(_groups(piece, EFFECT_RE, 5), lambda x: x != "")), F.lit(""))
-    fb_labels = _groups(piece, EFFECT_FALLBACK_RE, 1)
-    fallback = F.struct(
-        _last(fb_labels).alias("type"),
-        _last(_groups(piece, EFFECT_FALLBACK_RE, 3)).alias("value"),
-        _last(_groups(piece, EFFECT_FALLBACK_RE, 2)).alias("link"),
-    )
-    empty = F.struct(F.lit("").alias("type"), F.lit("").alias("value"), F.lit("").alias("link"))
+    """A label with plain text, or with a linked word and the text after it; a lone linked word if neither."""
+
+    def read(e: Column) -> Column:
+        anchor, plain = linked_word(e["rest"]), _start(e["rest"], EFFECT_TEXT[1:])
+        more = _start(anchor["tail"], EFFECT_TEXT[1:])
+        return F.struct(
+            e["label"].alias("type"),
+            F.coalesce(plain, F.concat(anchor["word"], more)).alias("value"),
+            F.when(plain.isNull(), F.concat(anchor["link"], more)).alias("link"),
+        )
+
+    found = F.filter(F.transform(labelled(piece, PHRASE), read), lambda x: x["value"].isNotNull())
+    link = _last(F.filter(F.transform(found, lambda x: x["link"]), lambda x: x.isNotNull()))
+    best, lone = _last(found), _last(_linked(labelled(piece, WORD)))
+    entry = lambda *values: F.struct(*[v.alias(n) for v, n in zip(values, ("type", "value", "link"))])
     return (
-        F.when(n > 0, F.struct(_last(labels).alias("type"), value.alias("value"), link.alias("link")))
-        .when(F.size(fb_labels) > 0, fallback)
-        .otherwise(empty)
+        F.when(best.isNotNull(), entry(best["type"], best["value"], F.coalesce(link, F.lit(""))))
+        .when(lone.isNotNull(), entry(lone["label"], lone["a"]["word"], lone["a"]["link"]))
+        .otherwise(entry(F.lit(""), F.lit(""), F.lit("")))
     )
 
 

@@ -126,18 +126,29 @@ class PageRank:
         nodes = deg.select(
             "node", "outdeg", F.greatest(F.lit(1), F.ceil(F.col("outdeg") / SALT_CHUNK)).cast("int").alias("n_salt")
         )
+        # This join is on the plain source, so a source with very many links
+        # would meet in one task: it runs adaptively, which splits such a
+        # partition, and is written before the fixed partitioning starts.
+        salted = store.write_table(
+            pairs.join(nodes.withColumnRenamed("node", "src"), "src").select(
+                "src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst"
+            ),
+            os.path.join(self.folder, "links"),
+        )
         # A cached plan reports its hash partitioning (so later joins on the
         # same keys skip the shuffle) only when it was planned without
         # adaptive execution, which may otherwise re-partition it.
         with fixed_partitioning(self.spark):
             self.nodes = nodes.repartition(self.partitions, "node").persist(StorageLevel.MEMORY_AND_DISK)
-            links = pairs.join(self.nodes.withColumnRenamed("node", "src"), "src").select(
-                "src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst"
-            )
-            self.links = links.repartition(self.partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            self.links = salted.repartition(self.partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.links.count()
         pairs.unpersist()
 
+    def release(self) -> None:
+        """Free the tables the rounds share; ranks already written stay readable."""
+        self.links.unpersist()
+        self.nodes.unpersist()
+
     def initial(self) -> DataFrame:
         """Round 0: every source at 1.0.  Rank rows carry ``outdeg`` and ``n_salt`` along."""
         return self.nodes.select("node", F.lit(1.0).alias("rank"), "outdeg", "n_salt")
@@ -185,6 +196,8 @@ class PageRank:
                 if k % every == 0 or k == rounds:
                     ranks.write.mode("overwrite").parquet(self.round_path(k))
                     ranks = self.read_round(k)
+        if rounds > 0:
+            self.release()
         return ranks
 
     def read_round(self, k: int) -> DataFrame:
@@ -259,4 +272,6 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
             state = spark.read.parquet(path)
             if seen.get["active"] == 0:
                 break  # nothing left to send: later rounds would change no rank
+    if rounds > 1:
+        pr.release()
     return state.select("node", "rank")

@@ -124,14 +124,17 @@ def link_rank_job(spark: SparkSession, tables: str, out: str | None = None) -> D
     """Whole link job: read lines (quarantining short ones), rank, write ranks in order.
 
     Each round is written under ``out/rounds`` before the next starts, so a
-    rerun with the same ``out`` resumes after the last completed round.  The
+    rerun with the same ``out`` resumes after the last completed round, if the
+    edges are still the same; rounds of other edges lie in folders of their own.  The
     final ranks are written to ``out/ranks`` sorted by rank descending then
     node, with their 1-based position.
     """
     out = out or run_folder(spark, "link_rank_job")
     edges, bad = _edges(spark, tables)
     bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    pr = G.PageRank(spark, G.distinct_edges(edges), os.path.join(out, "rounds"))
+    pairs = G.distinct_edges(edges)
+    n, digest = pairs.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    pr = G.PageRank(spark, pairs, os.path.join(out, "rounds", f"{n}_{digest}"))
     ranks = pr.run(G.ROUNDS)
     ranked = with_position(ranks, F.struct((-F.col("rank")).alias("k1"), F.col("node").alias("k2")),
                            [F.desc("rank"), F.asc("node")])

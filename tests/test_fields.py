@@ -21,6 +21,8 @@ def one(spark, col_fn, text):
         (f"<b>School</b> {A('evocation')} [fire]", "evocation", None),
         (f"<b>School</b> {A('conjuration')} (creation)", "conjuration", "creation"),
         (f"<b>School</b> {A('enchantment')} ({A('compulsion')})", "enchantment", "compulsion"),
+        (f"<b>School</b> {A('illusion')} glamer", "illusion", "glamer"),
+        (f"<b>School</b> {A('illusion')} ({A('two words')})", "illusion", None),
     ],
 )
 def test_school(spark, fragment, value, speciality):
@@ -42,6 +44,20 @@ def test_class_levels(spark):
     assert got == [("bard", 2), ("sorcerer", 3), ("wizard", 3), ("", None)]
 
 
+@pytest.mark.parametrize(
+    "piece, expected",
+    [
+        (f"{A('bard')} x", [("", None)]),
+        (f"{A('summoner (unchained)')} 2", [("", None)]),
+        ("<b>Level</b> 3", [("", None)]),
+        (f"{A('Druid')} 1 {A('ranger')} 2", [("ranger", 2)]),
+        (f"{A('a/b/c')} 4", [("", None)]),
+    ],
+)
+def test_class_level_misses_and_ties(spark, piece, expected):
+    assert [tuple(r) for r in one(spark, X.classes_of, piece)] == expected
+
+
 def test_class_levels_absent_piece(spark):
     df = spark.createDataFrame([(None,)], "s string")
     assert df.select(X.classes_of(F.col("s")).alias("v")).first()["v"] == []
@@ -54,6 +70,8 @@ def test_class_levels_absent_piece(spark):
         ("<b>Components</b> V", "Components", ["V"], False),
         ("<b>Components</b> V, S, M (sand, petals)", "Components", ["V", "S", "M (sand", "petals)"], True),
         ("Components V", "", [""], False),
+        ("<b>Components</b>V", "", [""], False),
+        ("<b>Casting Time</b> see text ", "Casting Time", ["see text "], False),
     ],
 )
 def test_casting(spark, line, type_, values, is_list):
@@ -82,6 +100,8 @@ def test_casting_missing_block_is_null(spark):
         ),
         (f"<b>Range</b> {A('touch')}", [("Range", "touch", A("touch"))]),
         (f"<b>Saving Throw</b> {A('Will')}", [("", "", "")]),
+        (f"<b>Range</b> {A('two words')} x", [("", "", "")]),
+        ("<b>Area</b> 20-ft. burst<br>none", [("Area", "20", ""), ("", "", "")]),
     ],
 )
 def test_effects(spark, block, expected):

@@ -150,6 +150,8 @@ def test_hub_cycle_ends_at_least_depth(spark, scratch):
     )
     seeds = spark.createDataFrame([(h1,), (c2,)], "url string")
     got = {r["url"]: r["depth"] for r in expand_subpages(spark, seeds, pages, scratch).collect()}
+    again = {r["url"]: r["depth"] for r in expand_subpages(spark, seeds, pages, scratch).collect()}
+    assert again == got  # a reused folder hides nothing
     assert got == {c1: 1, c2: 0}
 
 
