@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.llm.words import computed
+
 ARCHIVE_BYTES = 16 << 20  # readers hold one archive in memory
 LEAST_REVISIT_BYTES = 0  # equal payloads from this size on are stored once
 GZIP_STEP = 1 << 15
@@ -21,9 +23,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def sha1_base32(data: Column) -> Column:
-    """SHA-1 of a text or binary column in bare upper-case base32."""
-    digest = F.sha1(data)
+def base32(digest: str) -> Column:
+    """A column of SHA-1 digests in hex as bare upper-case base32."""
     # Five hex digits are twenty bits: four base32 letters.
     groups = [F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8)]
     letter = lambda bits: F.substring(F.lit(BASE32), bits.bitwiseAND(31) + 1, F.lit(1))
@@ -41,10 +42,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     one_line = lambda c: F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("")), r"\s+", "%20")
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select(
-        "page_id", one_line("url").alias("url"), payload.alias("payload"),
-        F.octet_length(payload).alias("size"), sha1_base32(payload).alias("digest"),
-    )
+    rows = computed(pages.select("page_id", one_line("url").alias("url"), payload.alias("payload")), sha1=F.sha1("payload"))
+    rows = rows.select("page_id", "url", "payload", F.octet_length("payload").alias("size"), base32("sha1").alias("digest"))
     first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
     revisit = ~F.col("page_id").eqNullSafe(F.col("first")) & (F.col("size") >= LEAST_REVISIT_BYTES)
     urn = lambda c: F.concat(F.lit(f"<{PAGE_URN}"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
@@ -58,13 +57,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
-        F.lit("\r\nWARC-Block-Digest: sha1:"), sha1_base32(F.col("block")),
+        F.lit("\r\nWARC-Block-Digest: sha1:"), base32("block_sha1"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), urn("first"), F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block"),
         F.lit("\r\n\r\n"),
     )
     total = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
-    records = rows.join(first, "digest").withColumn("block", block)
+    records = computed(computed(rows.join(first, "digest"), block=block), block_sha1=F.sha1("block"))
     # The writer's line separator is the record's last byte.
     text = records.select(F.concat(head, "block", F.lit("\r\n\r")).alias("value"))
     text.repartition(total // ARCHIVE_BYTES + 1).write.text(path, lineSep="\n")
