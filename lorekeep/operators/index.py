@@ -57,8 +57,8 @@ def index_edges(index: DataFrame) -> DataFrame:
     return index.select(F.col("spell").alias("source"), F.explode("creatures").alias("target")).distinct()
 
 
-def graph_vertices(index: DataFrame) -> DataFrame:
-    """``(id, kind, r, g, b, a)`` of the coloured spell-creature graph.
+def graph_vertices(spells: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, kind, r, g, b, a)`` of the coloured graph of ``spells`` (spell) and ``edges``.
 
     Index rows are written in spell order, each spell before its creatures,
     and a name that is both a spell and a creature keeps its last write.  The
@@ -67,8 +67,8 @@ def graph_vertices(index: DataFrame) -> DataFrame:
     that row's spell.  So the colour is decided by one aggregate per name,
     without ordering the whole graph.
     """
-    spells = index.select(F.col("spell").alias("id")).distinct().withColumn("is_spell", F.lit(True))
-    last_row = index_edges(index).groupBy(F.col("target").alias("id")).agg(F.max("source").alias("last_row"))
+    spells = spells.select(F.col("spell").alias("id")).distinct().withColumn("is_spell", F.lit(True))
+    last_row = edges.groupBy(F.col("target").alias("id")).agg(F.max("source").alias("last_row"))
     v = spells.join(last_row, "id", "full_outer")
     spell_last = F.col("is_spell").isNotNull() & (F.col("last_row").isNull() | (F.col("id") > F.col("last_row")))
 
@@ -127,9 +127,10 @@ def spell_cooccurrence(edges: DataFrame) -> DataFrame:
     )
 
 
-def spell_popularity_topk(index: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` spells with the most distinct creatures (ties by spell)."""
-    out = top_k(index, [F.desc("n_creatures"), F.asc("spell")], k)
+def spell_popularity_topk(postings: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` spells with the most distinct creatures (ties by spell), counted without listing them."""
+    counts = postings.distinct().groupBy("spell").agg(F.count("*").alias("n_creatures"))
+    out = top_k(counts, [F.desc("n_creatures"), F.asc("spell")], k)
     return out.select(F.col("position").cast("int").alias("position"), "spell", "n_creatures")
 
 

@@ -1,7 +1,7 @@
 """Extraction jobs over stored page fetches.
 
-Each job reads the current fetch of every URL (:func:`current_pages`), parses
-it once with :func:`scan_pages` and applies its rules as Spark expressions.
+Each job reads the current fetch of every URL, parsed once
+(:func:`scanned_pages`), and applies its rules as Spark expressions.
 Nothing is fetched over the network: the crawl is re-run over stored pages.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.functions.page_scan import scan_pages
+from lorekeep.functions.page_scan import SCAN, scan_pages
 from lorekeep.functions.text import py_strip, slug_name, title_runs
 from lorekeep.functions.urls import resolve, url_path
 from lorekeep.operators.fields import spell_record
-from lorekeep.sources.pages import current_pages
+from lorekeep.sources.pages import is_successful
 
 SPELL_PATH = r"^/magic/all-spells/[^/]+/[^/]+/$"
 LISTING_PATH = "/bestiary/monster-listings/"
@@ -23,9 +23,18 @@ LISTING_INCLUDE = r"monster-listings/[a-z]+/[a-z]+"
 LISTING_EXCLUDE = "templates/"
 
 
-def scanned_pages(wiki_pages: DataFrame) -> DataFrame:
-    """``(page_id, url, scan)`` for the current fetch of every URL."""
-    return scan_pages(current_pages(wiki_pages, ("page_id", "url", "html")))
+def scanned_pages(wiki_pages: DataFrame, *parts: str) -> DataFrame:
+    """``(url, page_id, fetched_at, scan)`` for the current fetch of every URL.
+
+    The current fetch is the successful one with the greatest ``fetched_at``
+    (ties: greater ``page_id``).  ``scan`` holds the named ``parts`` of the
+    parsed page, or all.  Fetches are parsed where they are read, so what is
+    sorted and shuffled to pick the current ones is those parts, never pages.
+    """
+    fetched = wiki_pages.filter(is_successful(wiki_pages)).select("url", "page_id", "fetched_at", "html")
+    scan = F.struct(*[F.col(f"scan.{p}").alias(p) for p in parts or SCAN.names])
+    current = F.max_by(F.struct("page_id", "fetched_at", "scan"), F.struct("fetched_at", "page_id"))
+    return scan_pages(fetched).withColumn("scan", scan).groupBy("url").agg(current.alias("c")).select("url", "c.*")
 
 
 def extract_page_blocks(scanned: DataFrame) -> DataFrame:
@@ -39,15 +48,14 @@ def is_spell_page(url_col="url"):
     return url_path(F.col(url_col)).rlike(SPELL_PATH)
 
 
-def spell_page_blocks(scanned: DataFrame) -> DataFrame:
+def spell_page_blocks(wiki_pages: DataFrame) -> DataFrame:
     """Page blocks of spell pages (``/magic/all-spells/<letter>/<slug>/``)."""
-    return extract_page_blocks(scanned.filter(is_spell_page()))
+    return extract_page_blocks(scanned_pages(wiki_pages.filter(is_spell_page()), "title", "blocks"))
 
 
 def build_spells(wiki_pages: DataFrame) -> DataFrame:
     """Nested spell records of every stored spell page."""
-    pages = current_pages(wiki_pages).filter(is_spell_page())
-    return spell_record(extract_page_blocks(scan_pages(pages)))
+    return spell_record(spell_page_blocks(wiki_pages))
 
 
 def extract_index_links(scanned: DataFrame) -> DataFrame:
@@ -97,16 +105,3 @@ def extract_creature_name(scanned: DataFrame) -> DataFrame:
 def extract_spell_refs(scanned: DataFrame) -> DataFrame:
     """``(url, spells)``: slug names of the page's ``a class="spell"`` anchors, in order, with repeats."""
     return scanned.select("url", _spell_refs_col())
-
-
-def listing_seeds(scanned: DataFrame) -> DataFrame:
-    """Distinct kept hrefs of the bestiary listing pages (any query string)."""
-    listing = scanned.filter(url_path(F.col("url")) == LISTING_PATH)
-    return extract_listing_links(listing).select("href").distinct()
-
-
-def creature_records(scanned: DataFrame, reached: DataFrame) -> DataFrame:
-    """``(link, name, spells)`` for the reached URLs, read from the scanned pages in one projection."""
-    name, _ = _creature_name_cols()
-    fields = scanned.select("url", name, _spell_refs_col())
-    return fields.join(reached.select("url"), "url", "left_semi").select(F.col("url").alias("link"), "name", "spells")

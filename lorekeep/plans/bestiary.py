@@ -12,14 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.functions.page_scan import scan_pages
 from lorekeep.functions.urls import url_path
 from lorekeep.operators import index as I
 from lorekeep.operators import pages as P
 from lorekeep.operators.crawl import expand_subpages as _expand
 from lorekeep.session import run_folder
 from lorekeep.sources import sinks
-from lorekeep.sources.pages import current_pages
 from lorekeep.tables import CREATURE_RECORDS, load
 
 # -- from the scraped records ----------------------------------------------------
@@ -52,7 +50,8 @@ def graph_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def graph_vertices(spark: SparkSession, tables: str) -> DataFrame:
-    return I.graph_vertices(I.inverted_index(_postings(spark, tables)))
+    edges = I.graph_edges(_postings(spark, tables))
+    return I.graph_vertices(edges.select(F.col("source").alias("spell")), edges)
 
 
 def spell_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +59,7 @@ def spell_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spell_popularity_topk(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
-    return I.spell_popularity_topk(I.inverted_index(_postings(spark, tables)), k)
+    return I.spell_popularity_topk(_postings(spark, tables), k)
 
 
 def creature_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,11 +75,11 @@ def approx_top_spells(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spell_creature_graph_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Whole graph job: index → coloured vertices and edges → one GEXF document, read back."""
+    """Whole graph job: postings → coloured vertices and edges → one GEXF document, read back."""
     out = out or run_folder(spark, "spell_creature_graph_export")
-    index = I.inverted_index(_postings(spark, tables))
+    edges = I.graph_edges(_postings(spark, tables))
     path = os.path.join(out, "graph.gexf")
-    sinks.write_gexf(I.graph_vertices(index), I.index_edges(index), path)
+    sinks.write_gexf(I.graph_vertices(edges.select(F.col("source").alias("spell")), edges), edges, path)
     return sinks.read_gexf(spark, path)
 
 
@@ -93,7 +92,7 @@ def bestiary_pages(wiki_pages: DataFrame) -> DataFrame:
     ``(url, is_hub, hub_links, seeds, name, spells)``: ``seeds`` are the kept
     listing links of bestiary listing pages (empty elsewhere).
     """
-    scanned = scan_pages(current_pages(wiki_pages))
+    scanned = P.scanned_pages(wiki_pages, "anchors", "is_hub", "title_text", "level_text")
     name, _ = P._creature_name_cols()
     hub_links = F.transform(
         F.filter("scan.anchors", lambda a: a["hub_link"] & a["href"].isNotNull()), lambda a: a["href"]
@@ -191,7 +190,7 @@ def bestiary_graph_end_to_end(spark: SparkSession, tables: str, out: str | None
     index = spark.read.schema("`Sort` string, `Liste des créatures` array<string>").json(idx_path).toDF(
         "spell", "creatures"
     )
-    vertices = I.graph_vertices(index)
     edges = I.index_edges(index)
+    vertices = I.graph_vertices(index, edges)
     sinks.write_gexf(vertices, edges, os.path.join(out, "graph.gexf"))
     return I.vertex_degrees(vertices, edges)

@@ -7,12 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lorekeep.functions.page_scan import scan_pages
 from lorekeep.functions.urls import origin, resolve, strip_fragment
 from lorekeep.operators import graph as G
 from lorekeep.operators import pages as P
 from lorekeep.session import run_folder
-from lorekeep.sources.pages import current_pages, is_successful
+from lorekeep.sources.pages import is_successful
 from lorekeep.tables import load
 
 
@@ -74,13 +73,12 @@ def page_change_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def _anchors(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """``(src, dst)`` per anchor with an href on current pages (resolved, fragment removed), and current urls."""
-    cur = current_pages(_pages(spark, tables))
-    scanned = scan_pages(cur)
-    a = scanned.select(F.col("url").alias("src"), F.explode("scan.anchors").alias("a")).filter(
+    pages = _pages(spark, tables)
+    a = P.scanned_pages(pages, "anchors").select(F.col("url").alias("src"), F.explode("scan.anchors").alias("a")).filter(
         F.col("a.href").isNotNull()
     )
     links = a.select("src", strip_fragment(resolve(F.col("a.href"), F.col("src"))).alias("dst"))
-    return links, cur.select("url")
+    return links, pages.filter(is_successful(pages)).select("url").distinct()
 
 
 def crawl_link_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,15 +105,15 @@ def dead_links(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_listing_links(spark: SparkSession, tables: str) -> DataFrame:
-    return P.extract_listing_links(P.scanned_pages(_pages(spark, tables)))
+    return P.extract_listing_links(P.scanned_pages(_pages(spark, tables), "anchors"))
 
 
 def extract_creature_name(spark: SparkSession, tables: str) -> DataFrame:
-    return P.extract_creature_name(P.scanned_pages(_pages(spark, tables)))
+    return P.extract_creature_name(P.scanned_pages(_pages(spark, tables), "title_text", "level_text"))
 
 
 def extract_spell_refs(spark: SparkSession, tables: str) -> DataFrame:
-    return P.extract_spell_refs(P.scanned_pages(_pages(spark, tables)))
+    return P.extract_spell_refs(P.scanned_pages(_pages(spark, tables), "anchors"))
 
 
 def page_fetch_failures_by_day(spark: SparkSession, tables: str) -> DataFrame:

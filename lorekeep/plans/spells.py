@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.functions.page_scan import scan_pages
 from lorekeep.functions.text import normal_form, unescape_html
 from lorekeep.operators import fields as X
 from lorekeep.operators import index as I
@@ -15,7 +14,6 @@ from lorekeep.operators import pages as P
 from lorekeep.operators import search as S
 from lorekeep.session import run_folder
 from lorekeep.sources import collection as C
-from lorekeep.sources.pages import current_pages
 from lorekeep.tables import SPELL_FIELDS, load
 
 # -- extracted from stored pages ---------------------------------------------
@@ -26,16 +24,15 @@ def _pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _spell_blocks(spark: SparkSession, tables: str) -> DataFrame:
-    pages = current_pages(_pages(spark, tables)).filter(P.is_spell_page())
-    return P.extract_page_blocks(scan_pages(pages))
+    return P.spell_page_blocks(_pages(spark, tables))
 
 
 def extract_page_blocks(spark: SparkSession, tables: str) -> DataFrame:
-    return P.extract_page_blocks(P.scanned_pages(_pages(spark, tables)))
+    return P.extract_page_blocks(P.scanned_pages(_pages(spark, tables), "title", "blocks"))
 
 
 def extract_index_links(spark: SparkSession, tables: str) -> DataFrame:
-    return P.extract_index_links(P.scanned_pages(_pages(spark, tables)))
+    return P.extract_index_links(P.scanned_pages(_pages(spark, tables), "child_links"))
 
 
 def extract_description(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,18 +164,16 @@ def spell_catalogue_upsert(spark: SparkSession, tables: str, out: str | None = N
 
     The collection lives under ``out/collection`` as versions; the first merge
     starts from the exported documents (newest per url).  Documents without a
-    url are kept untouched in ``out/collection_no_url``.  Merging again with
-    the same pages writes an identical version.
+    url stay in every version untouched and are not returned.  Merging again
+    with the same pages writes an identical version.
     """
     out = out or run_folder(spark, "spell_catalogue_upsert")
     folder = os.path.join(out, "collection")
     fresh = build_spells(spark, tables).withColumn("origin", F.lit("page"))
-    seed = _collection(spark, tables).select("url", F.lit("collection").alias("origin"), *SPELL_FIELDS)
-    if C.latest_version(spark, folder) is None:
-        _docs(spark, tables)[0].filter(F.col("url").isNull()).write.mode("overwrite").parquet(
-            os.path.join(out, "collection_no_url")
-        )
-    return C.merge_into_collection(spark, folder, fresh, seed)
+    docs, _ = _docs(spark, tables)
+    stored = C.latest_by_url(docs).unionByName(docs.filter(F.col("url").isNull()))
+    seed = stored.select("url", F.lit("collection").alias("origin"), *SPELL_FIELDS)
+    return C.merge_into_collection(spark, folder, fresh, seed).filter(F.col("url").isNotNull())
 
 
 def spell_catalogue_diff(spark: SparkSession, tables: str) -> DataFrame:

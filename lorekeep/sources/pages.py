@@ -1,4 +1,4 @@
-"""Stored page fetches: which fetch of each URL the extraction jobs read."""
+"""Stored page fetches: which of them the extraction jobs can read."""
 
 from __future__ import annotations
 
@@ -9,19 +9,3 @@ from pyspark.sql import functions as F
 def is_successful(pages: DataFrame) -> Column:
     """A fetch is usable when it returned 200 with a non-empty body."""
     return (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
-
-
-def current_pages(wiki_pages: DataFrame, columns: tuple[str, ...] = ("page_id", "url", "html")) -> DataFrame:
-    """Per URL, the successful fetch with the greatest ``fetched_at`` (ties: greater ``page_id``).
-
-    Implemented as a grouped ``max_by`` so each task keeps only its newest
-    fetch per URL before the shuffle: older refetches never cross the network.
-    """
-    keep = [c for c in columns if c != "url"]
-    best = F.max_by(F.struct(*keep), F.struct("fetched_at", "page_id"))
-    return (
-        wiki_pages.filter(is_successful(wiki_pages))
-        .groupBy("url")
-        .agg(best.alias("_best"))
-        .select("url", *[F.col(f"_best.{c}").alias(c) for c in keep])
-    )

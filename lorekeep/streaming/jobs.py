@@ -24,21 +24,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.functions.page_scan import scan_pages
 from lorekeep.operators import fields as X
 from lorekeep.operators import index as I
 from lorekeep.operators import pages as P
 from lorekeep.sources.edges import split_edge_lines
-from lorekeep.sources.pages import is_successful
 from lorekeep.sources import store
 from lorekeep.tables import CREATURE_RECORDS, EDGE_LINES, SPELL, SPELL_FIELDS, WIKI_PAGES
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    """A stream over the folder of parquet files ``path``; files added later are new input."""
+    """A stream over the parquet table ``path``; files added later to a folder are new input."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if not store.is_folder(spark, path):  # a stream source must be a folder
+        path, name = os.path.split(path)
+        reader = reader.option("pathGlobFilter", name)
     return reader.parquet(path)
 
 
@@ -96,14 +97,10 @@ def edge_degrees(spark: SparkSession, out: str) -> DataFrame:
 
 def _catalogue_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(is_successful(batch)).filter(P.is_spell_page())
-        version = F.struct("fetched_at", "page_id")
-        newest = ok.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at", "html"), version).alias("b")).select(
-            "url", "b.page_id", "b.fetched_at", "b.html"
-        )
-        scanned = scan_pages(newest)
-        blocks = scanned.select(
-            "url", "page_id", "fetched_at", F.col("scan.title").alias("title"), F.col("scan.blocks").alias("blocks")
+        scanned = P.scanned_pages(batch.filter(P.is_spell_page()), "title", "blocks")
+        # Written once, as accepted and rejected pages both read it.
+        blocks = store.write_table(
+            scanned.select("url", "page_id", "fetched_at", "scan.*"), os.path.join(out, "blocks", f"batch={batch_id}")
         )
         accepted = blocks.filter(F.col("title").isNotNull() & (F.size("blocks") > 0))
         records = X.spell_record(accepted.select("url", "title", "blocks"))
@@ -122,8 +119,8 @@ def _catalogue_batch(out: str):
 def spell_catalogue_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Run the incremental spell catalogue over the page fetch files in ``source``; return the catalogue.
 
-    Each micro-batch parses only the newest successful fetch per url within
-    the batch and appends the records (or a rejection marker) to a log folder
+    Each micro-batch parses its pages once, keeps the newest successful fetch
+    per url within the batch and appends the records (or a rejection marker) to a log folder
     named by batch id, so a replayed batch rewrites the same folder.  The
     catalogue is then upserted by url from the log batches not yet folded in:
     the newest fetch wins.

@@ -41,7 +41,7 @@ def test_index(spark):
 def test_graph_edges_and_vertices(spark):
     idx = I.inverted_index(I.explode_postings(_records(spark, RECORDS[:6])))
     assert I.index_edges(idx).count() == 4
-    v = {r["id"]: (r["kind"], r["r"], r["g"], r["b"], r["a"]) for r in I.graph_vertices(idx).collect()}
+    v = {r["id"]: (r["kind"], r["r"], r["g"], r["b"], r["a"]) for r in I.graph_vertices(idx, I.index_edges(idx)).collect()}
     green, red = ("spell", 0, 255, 0, 0), ("creature", 255, 0, 0, 0)
     assert v == {"Fly": green, "Web": green, "Shadow": green, "Imp": red, "Lich": red}
 
@@ -51,7 +51,7 @@ def test_empty_index_row_gives_isolated_spell(spark):
         [("Fly", ["Imp", "Shadow"]), ("Shadow", ["Lich"]), ("Web", ["Imp"]), ("Wish", [])],
         "spell string, creatures array<string>",
     )
-    v = {r["id"]: r["kind"] for r in I.graph_vertices(idx).collect()}
+    v = {r["id"]: r["kind"] for r in I.graph_vertices(idx, I.index_edges(idx)).collect()}
     assert v["Wish"] == "spell" and len(v) == 6
     assert I.index_edges(idx).count() == 4
 
@@ -59,7 +59,7 @@ def test_empty_index_row_gives_isolated_spell(spark):
 def test_shared_name_written_last_as_creature(spark):
     # "Zap" is a spell, and a creature in the later row "Zzz": its last write is red.
     idx = spark.createDataFrame([("Zap", ["Imp"]), ("Zzz", ["Zap"])], "spell string, creatures array<string>")
-    v = {r["id"]: r["kind"] for r in I.graph_vertices(idx).collect()}
+    v = {r["id"]: r["kind"] for r in I.graph_vertices(idx, I.index_edges(idx)).collect()}
     assert v == {"Zap": "creature", "Imp": "creature", "Zzz": "spell"}
 
 
@@ -71,7 +71,7 @@ def test_cooccurrence_counts_distinct_creatures(spark):
 
 def test_topk_orders_by_count_then_spell(spark):
     rows = [("a", "Imp", ["B", "A"]), ("b", "Rat", ["B", "A", "C"]), ("c", "Elf", ["C"])]
-    top = I.spell_popularity_topk(I.inverted_index(I.explode_postings(_records(spark, rows))), k=2)
+    top = I.spell_popularity_topk(I.explode_postings(_records(spark, rows)), k=2)
     assert [tuple(r) for r in top.orderBy("position").collect()] == [(1, "A", 2), (2, "B", 2)]
 
 

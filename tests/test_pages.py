@@ -168,3 +168,10 @@ def test_upsert_rerun_is_idempotent(spark, data_dir, scratch):
     origins = {r["origin"] for r in first.collect()}
     assert origins <= {"page", "collection"} and "page" in origins
     assert first.select("url").distinct().count() == first.count()
+
+
+def test_whole_pages_are_neither_sorted_nor_shuffled(spark):
+    pages = _pages(spark, [(f"{HOST}/l/", 1, 200, "<h1>x</h1>")])
+    plan = P.scanned_pages(pages, "title")._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "Sort" in line]
+    assert moved and not any("html" in line for line in moved)
