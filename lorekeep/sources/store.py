@@ -16,9 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True for a single file; false for folders and patterns."""
     fs, p = _fs(spark, path)
-    return bool(fs.getFileStatus(p).isDirectory())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -37,7 +37,7 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if not store.is_folder(spark, path):  # a stream source must be a folder
+    if store.is_file(spark, path):  # a stream source must be a folder
         path, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(path)
