@@ -6,6 +6,8 @@ each half has its own random unit codewords, and every pair of codewords is a
 filter.  The filters that a vector exceeds are listed by decoding: only first
 codewords that some second one can lift over the threshold are extended.
 Vectors that share a filter are compared exactly, in double precision.
+Equal vectors are folded into one with a count first, so a large group of
+copies costs no comparisons.
 """
 
 from __future__ import annotations
@@ -82,12 +84,12 @@ def _usable(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def caught(vectors: DataFrame, n: int) -> DataFrame:
-    """(node, filters, unit) of every (node, embedding) that has a direction."""
+    """(node, copies, same, width, filters, unit) of every (node, copies, same, embedding) that has a direction."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, Filters] = {}
         for batch in batches:
-            rows, units = _usable(batch.column(1))
+            rows, units = _usable(batch.column(3))
             filters: list = [None] * len(rows)
             widths = np.array([len(u) for u in units])
             for width in np.unique(widths):
@@ -96,15 +98,18 @@ def caught(vectors: DataFrame, n: int) -> DataFrame:
                     for k, found in zip(at, code.decode(np.stack([units[k] for k in at]))):
                         filters[k] = found
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(widths, pa.int32()), pa.array(filters, pa.list_(pa.int64())), pa.array([u.tobytes() for u in units], pa.binary())],
-                names=["node", "width", "filters", "unit"],
+                [
+                    *[batch.column(k).take(pa.array(rows)) for k in range(3)],
+                    pa.array(widths, pa.int32()), pa.array(filters, pa.list_(pa.int64())), pa.array([u.tobytes() for u in units], pa.binary()),
+                ],
+                names=["node", "copies", "same", "width", "filters", "unit"],
             )
 
-    return vectors.mapInArrow(run, f"{_SIDE_SCHEMA}, width int, filters array<long>, unit binary")
+    return vectors.mapInArrow(run, f"{_SIDE_SCHEMA}, copies long, same struct<hash1: long, hash2: long>, width int, filters array<long>, unit binary")
 
 
 def _compare(group: pa.Table) -> pa.Table:
-    """Links found in one square of one filter: per vector its new links and the least of its kin here.
+    """Links found in one square of one filter: per vector its new links, copies counted, and the least of its kin here.
 
     A pair that meets in several filters counts in the first only.
     """
@@ -132,7 +137,7 @@ def _compare(group: pa.Table) -> pa.Table:
             break
         kin = least
     nodes = group["node"].combine_chunks()
-    return pa.table({"node": nodes, "links": pa.array(new.sum(axis=1), pa.int64()), "kin": nodes.take(pa.array(kin))})
+    return pa.table({"node": nodes, "links": pa.array(new @ group["copies"].to_numpy(), pa.int64()), "kin": nodes.take(pa.array(kin))})
 
 
 def similar_vectors(vectors: DataFrame) -> DataFrame:
@@ -144,14 +149,15 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     one vector.  A null id names a component only if nothing else does.
     """
     spark = vectors.sparkSession
-    node = F.struct(
-        F.col("vec_id").isNull().alias("no_id"), F.col("vec_id").cast("long").alias("vec_id"), F.xxhash64("embedding").alias("hash")
-    )
-    rows = vectors.select("vec_id", node.alias("node"), "embedding")
-    found = write_table(
-        caught(rows.dropDuplicates(["node"]).select("node", "embedding"), vectors.count()), run_folder(spark, "vector-filters")
-    )
-    posted = found.select("width", F.explode("filters").alias("filter"), "node", "filters", "unit")
+    # Hashes pass over null components, so the length counts as well.
+    same = F.struct(*[F.xxhash64(F.lit(seed), F.size("embedding"), "embedding").alias(f"hash{seed}") for seed in (1, 2)])
+    member = F.struct(F.col("vec_id").isNull().alias("no_id"), F.col("vec_id").cast("long").alias("vec_id"), F.col("same.hash1").alias("hash"))
+    rows = vectors.select("vec_id", same.alias("same"), "embedding").withColumn("member", member)
+    # Equal vectors are known by their least member.
+    members = rows.select("same", "member").distinct().groupBy("same").agg(F.min("member").alias("node"), F.count("*").alias("copies"))
+    distinct = rows.groupBy("same").agg(F.first("embedding").alias("embedding")).join(members, "same")
+    found = write_table(caught(distinct.select("node", "copies", "same", "embedding"), vectors.count()), run_folder(spark, "vector-filters"))
+    posted = found.select("width", F.explode("filters").alias("filter"), "node", "filters", "unit", "copies")
     sides = (
         posted.groupBy("width", "filter").agg(F.count("*").alias("n")).where("n > 1")
         .select("width", "filter", F.ceil(F.col("n") / SIDE).alias("sides"))
@@ -161,17 +167,24 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
         .withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
         .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")})
-        .select("width", "filter", "i", "j", "side", "node", "filters", "unit")
+        .select("width", "filter", "i", "j", "side", "node", "filters", "unit", "copies")
     )
     links = write_table(
         squares.groupBy("width", "filter", "i", "j").applyInArrow(_compare, f"{_SIDE_SCHEMA}, links long, {_SIDE_SCHEMA.replace('node', 'kin', 1)}"),
         run_folder(spark, "vector-links"),
     )
-    counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(links.select(F.col("node").alias("a"), F.col("kin").alias("b")))
-    component = F.coalesce("component.vec_id", "vec_id")
+    linked = (
+        found.select("node", "copies", "same").join(counts, "node", "left").join(groups, "node", "left")
+        .select(
+            "same", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            F.coalesce("component", "node")["vec_id"].alias("least"),
+        )
+    )
+    component = F.coalesce("least", "vec_id")
     return (
-        rows.drop("embedding").join(counts, "node", "left").join(groups, "node", "left")
+        rows.select("vec_id", "same").join(linked, "same", "left")
         .select(
             "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
             F.col("vec_id").eqNullSafe(component).alias("kept"),
