@@ -146,7 +146,9 @@ def draw_slots(sources: DataFrame) -> DataFrame:
     )
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))))
     lo = F.col("run") * SLOTS_PER_ROW
-    i = runs.repartition("nth", "run").withColumn(
+    # With their number given, partitions of few rows aren't merged: each row becomes thousands.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    i = runs.repartition(partitions, "nth", "run").withColumn(
         "i", F.explode(F.sequence(lo, F.least(F.col("slots"), lo + SLOTS_PER_ROW) - 1))
     )
     place, turn = F.col("i") % blocks, F.floor(F.col("i") / blocks)
@@ -179,8 +181,9 @@ def mixture(laid: DataFrame, sources: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.floor(F.col("offset") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"),
     )
     start = F.col("block") * BLOCK_WORDS
+    # The slots grow with the corpus, but look as small as the sources they are generated from.
     return (
-        parts.join(draw_slots(sources), ["nth", "block"])
+        parts.hint("merge").join(draw_slots(sources), ["nth", "block"])
         .withColumn("from_word", F.greatest(start - F.col("offset"), F.lit(0)))
         .withColumn("to_word", F.least(start + F.col("words") - F.col("offset"), F.col("size")))
         .where("to_word > from_word")

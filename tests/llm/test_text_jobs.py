@@ -129,3 +129,11 @@ def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for operator in (near_duplicates.duplicate_groups, repeats.remove_repeats, quality_rules.judge, mixing.mix_report, mixing.mix_documents):
         assert operator(none).count() == 0
+
+
+def test_slots_of_the_mix_are_not_broadcast(spark):
+    laid = spark.createDataFrame([(0, 0, 1000)], "nth int, offset long, size long")
+    sources = spark.createDataFrame([(0, "a", 1000, 1500.0)], "nth int, source string, source_size long, target double")
+    mixed = mixing.mixture(laid, sources)
+    assert sum(r.to_word - r.from_word for r in mixed.collect()) == 1500
+    assert "BroadcastHashJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
