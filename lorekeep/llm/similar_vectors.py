@@ -5,6 +5,9 @@ directions form a random product code: the (randomly rotated) space is halved,
 each half has its own random unit codewords, and every pair of codewords is a
 filter.  The filters that a vector exceeds are listed by decoding: only first
 codewords that some second one can lift over the threshold are extended.
+The more vectors there are, the narrower the caps and the more often a code
+separates two similar vectors, so codes are added until few pairs are missed
+by all of them.
 Vectors that share a filter are compared exactly, in double precision.
 Equal vectors are folded into one with a count first, so a large group of
 copies costs no comparisons.
@@ -12,6 +15,7 @@ copies costs no comparisons.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +28,11 @@ from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
 SIMILAR = 0.95
-# Mean number of filters a vector exceeds, and of vectors a filter catches.
-FILTERS_PER_VECTOR = 24
+# Share of the pairs at cosine SIMILAR, with no other vector near, that share a filter.
+WANTED_RECALL = 0.999
+# Mean number of filters of one code a vector exceeds, and of vectors a filter catches.
+# Several codes of few filters miss less than one code of as many filters in all.
+FILTERS_PER_VECTOR = 3
 VECTORS_PER_FILTER = 200
 LEAST_CODEWORDS = 48
 # A filter's vectors are compared in squares of this many rows a side.
@@ -34,10 +41,18 @@ SIDE = 2000
 _SIDE_SCHEMA = "node struct<no_id: boolean, vec_id: long, hash: long>"
 
 
-class Filters:
-    """The product code for ``n`` vectors of ``width`` components."""
+def similar_pairs(n: int, width: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` random pairs of unit vectors at cosine ``SIMILAR``, as two arrays."""
+    one, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random.normal(size=(2, n, width)))
+    across = other - (one * other).sum(axis=1, keepdims=True) * one
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
+    return one, SIMILAR * one + (1 - SIMILAR**2) ** 0.5 * across
 
-    def __init__(self, n: int, width: int, seed: int = 11):
+
+class ProductCode:
+    """One random product code for ``n`` vectors of ``width`` components."""
+
+    def __init__(self, n: int, width: int, seed: int):
         random = np.random.default_rng([seed, width])
         self.codewords = max(LEAST_CODEWORDS, int(np.ceil((n * FILTERS_PER_VECTOR / VECTORS_PER_FILTER) ** 0.5)))
         self.rotation = np.linalg.qr(random.normal(size=(width, width)))[0]
@@ -53,6 +68,8 @@ class Filters:
             first[:, random.integers(0, self.codewords, 2000)] + second[:, random.integers(0, self.codewords, 2000)]
         ).ravel()
         self.threshold = np.quantile(sums, 1 - FILTERS_PER_VECTOR / self.codewords**2)
+        pairs = zip(*map(self.decode, similar_pairs(2000, width, random)))
+        self.missed = np.mean([not np.intersect1d(a, b, assume_unique=True).size for a, b in pairs])
 
     def _products(self, unit: np.ndarray) -> list[np.ndarray]:
         turned = unit @ self.rotation
@@ -69,6 +86,27 @@ class Filters:
         return np.split(i[at] * self.codewords + j, np.searchsorted(row[at], np.arange(1, len(unit))))
 
 
+class Filters:
+    """As many independent product codes as the wanted recall takes."""
+
+    def __init__(self, n: int, width: int, seed: int = 11):
+        self.codes, missed = [], 1.0
+        while missed > 1 - WANTED_RECALL:
+            self.codes.append(ProductCode(n, width, seed + len(self.codes)))
+            missed *= self.codes[-1].missed
+
+    def decode(self, unit: np.ndarray) -> list[np.ndarray]:
+        """The numbers of each unit vector's filters in all codes, rising."""
+        found = [[f + k * code.codewords**2 for f in code.decode(unit)] for k, code in enumerate(self.codes)]
+        return [np.concatenate(own) for own in zip(*found)]
+
+
+@functools.lru_cache(maxsize=8)
+def filters_for(n: int, width: int) -> Filters:
+    """The filters, made once per Python worker."""
+    return Filters(n, width)
+
+
 def _usable(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Rows whose vector has a direction, and their unit vectors in double precision."""
     rows, units = [], []
@@ -87,13 +125,12 @@ def caught(vectors: DataFrame, n: int) -> DataFrame:
     """(node, copies, same, width, filters, unit) of every (node, copies, same, embedding) that has a direction."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, Filters] = {}
         for batch in batches:
             rows, units = _usable(batch.column(3))
             filters: list = [None] * len(rows)
             widths = np.array([len(u) for u in units])
             for width in np.unique(widths):
-                code = known.setdefault(int(width), Filters(n, int(width)))
+                code = filters_for(n, int(width))
                 for at in np.array_split(own := np.flatnonzero(widths == width), -(-len(own) // 1000)):
                     for k, found in zip(at, code.decode(np.stack([units[k] for k in at]))):
                         filters[k] = found

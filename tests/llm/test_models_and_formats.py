@@ -64,6 +64,14 @@ def test_similar_vectors_match_all_pairs(spark):
     assert got == expected | {i: (0, i) for i, _ in odd}
 
 
+def test_isolated_similar_vectors_share_a_filter_in_tables_of_any_size():
+    one, other = similar_vectors.similar_pairs(1000, 64, np.random.default_rng(5))
+    for n in (20_000, 5_000_000):
+        filters = similar_vectors.Filters(n, 64)
+        shared = [bool(np.intersect1d(a, b).size) for a, b in zip(filters.decode(one), filters.decode(other))]
+        assert np.mean(shared) > 0.99
+
+
 def test_models_tell_held_out_texts_apart(spark):
     rng = random.Random(1)
     # Made-up texts: junk in capitals, and a few invented insults.
