@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of the tokenized documents' pieces in fixed-length training sequences."""
-    return packing.pack(docs)
+    """Token ids of the documents' pieces, with their places in fixed-length training sequences."""
+    return packing.pack(docs, keep_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lorekeep.llm.tokens import encoder, tokenizer_folder
 from lorekeep.session import run_folder
@@ -110,12 +111,16 @@ def pack(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None
     The pieces are written once to the run's shared folder (a lost executor
     costs a re-read, not a re-tokenization) and dealt evenly, whatever their
     document ids, to tasks that pack them independently.  An empty table gives
-    no pieces; columns other than doc_id and text are ignored.
+    no pieces; columns other than doc_id and text are ignored.  With
+    ``keep_ids`` the pieces are placed by length alone and their ids joined
+    back by a key of the stored piece, so no task holds the ids of all its pieces.
     """
     spark = docs.sparkSession
+    cut = cut_documents(docs, window, tokenizer_dir, keep_ids)
     pieces = write_table(
-        cut_documents(docs, window, tokenizer_dir, keep_ids), run_folder(spark, "packing")
+        cut.withColumn("piece", F.monotonically_increasing_id()) if keep_ids else cut, run_folder(spark, "packing")
     )
+    lengths = pieces.drop("ids")
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +136,12 @@ def pack(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None
         table = table.append_column("offset", pa.array([at for _, at in places], pa.int64()))
         yield from table.combine_chunks().to_batches(max_chunksize=50_000)
 
-    schema = pa.schema([(n, pa.int64()) for n in pieces.columns[:5]] + [("ids", pa.binary())] * keep_ids)
-    out = PIECE_SCHEMA + ", ids binary" * keep_ids + ", sequence_id long, offset long"
-    return pieces.repartition(tasks).mapInArrow(place, out)
+    schema = pa.schema([(n, pa.int64()) for n in lengths.columns])
+    out = PIECE_SCHEMA + ", piece long" * keep_ids + ", sequence_id long, offset long"
+    placed = lengths.repartition(tasks).mapInArrow(place, out)
+    if not keep_ids:
+        return placed
+    return placed.join(pieces.select("piece", "ids"), "piece").select(*pieces.drop("piece").columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -142,8 +150,6 @@ def sequences(packed: DataFrame) -> DataFrame:
     ``packed`` must carry ids.  A sequence holds at most one window of ids, so
     each group is small.
     """
-    from pyspark.sql import functions as F
-
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts")).select(
         "sequence_id", "length", F.aggregate("parts", F.lit(b"").cast("binary"), lambda a, p: F.concat(a, p.ids)).alias("ids")

@@ -7,7 +7,8 @@ import zlib
 
 import numpy as np
 
-from lorekeep.llm import packing, quality_model, similar_vectors, toxicity, warc
+import corpus_pipeline
+from lorekeep.llm import packing, quality_model, similar_vectors, tokens, toxicity, warc
 
 
 def test_pieces_hold_every_id_once_and_windows_are_gapless(spark):
@@ -28,6 +29,16 @@ def test_pieces_hold_every_id_once_and_windows_are_gapless(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_pipeline_ends_in_token_ids(spark):
+    # Made-up texts; a mixed corpus may hold an id several times with different texts.
+    texts = ["one two", "three four five", "word " * 3000]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in packed)
+    encode = tokens.encoder(tokens.tokenizer_folder(None)).encode
+    assert sum(len(r.ids) for r in packed) == sum(len(encode(t)) + 4 for t in texts)
+
+
 def test_best_fit_takes_the_tightest_window():
     assert packing.best_fit([7, 6, 3, 2, 2], 10) == [(0, 0), (1, 0), (0, 7), (1, 6), (1, 8)]
 
