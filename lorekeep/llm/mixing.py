@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorekeep.llm.words import computed, word_count, words
+from lorekeep.llm.words import computed, spaced_words, word_count
 from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
@@ -209,9 +209,9 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: documents with the words taken from them, in the columns of ``docs``.
 
-    Each pass over a source gives a document once.  A document taken whole
-    keeps its text as it is; of one taken in part, the taken words remain,
-    joined by single spaces.
+    A document that a pass over its source takes whole keeps its text as it is.
+    Of one taken in part, each unbroken run of taken words is a row of its own,
+    with the white space that the document has between and after them.
     """
     row = F.struct(*docs.columns).alias("row")  # apart, whatever its columns are called
     laid, sources = lay_out(docs.select("doc_id", "source", "text", row), keep=("row",))
@@ -221,16 +221,26 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         .groupBy("nth", "offset", "turn")
         .agg(spans.alias("spans"), F.sum(F.expr("to_word - from_word")).alias("taken"))
     )
-    part = F.array_join(
-        F.flatten(F.transform("spans", lambda s: F.slice("all_words", s.from_word + 1, s.to_word - s.from_word))), " "
+    # A run starts where the span before ends earlier, and ends where the next one starts later.
+    starts = F.filter("spans", lambda s, i: (i == 0) | (F.get("spans", i - 1).to_word != s.from_word))
+    ends = F.filter("spans", lambda s, i: (i == F.size("spans") - 1) | (F.get("spans", i + 1).from_word != s.to_word))
+    runs = F.zip_with(starts, ends, lambda a, b: F.struct(a.from_word, b.to_word))
+    parts = F.transform(
+        runs, lambda r: F.array_join(F.slice("all_words", r.from_word + 1, r.to_word - r.from_word), "")
     )
-    mixed = (
+    partial = F.col("taken") < F.col("size")
+    flat = {c: f"column{k}" for k, c in enumerate(docs.columns)}
+    joined = (
         laid.alias("d").where("size > 0")
         .join(taken.alias("t"), F.expr("d.nth = t.nth AND d.offset = t.offset"))
-        .withColumn("all_words", F.when(F.col("taken") < F.col("size"), words("row.text")))
-        .withColumn("text", F.when(F.col("taken") < F.col("size"), part).otherwise(F.col("row.text")))
+        # Flat, as the optimizer can lose fields of a struct that passes through a generator.
+        .select(*[F.col(f"row.`{c}`").alias(name) for c, name in flat.items()], "size", "taken", "spans")
+    )
+    whole = flat["text"]
+    mixed = computed(joined, all_words=F.when(partial, spaced_words(whole))).select(
+        *flat.values(), F.explode(F.when(partial, parts).otherwise(F.array(whole))).alias("text")
     )
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
     return mixed.select(
-        *[changed.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
+        *[changed.get(c, F.col(name)).cast(docs.schema[c].dataType).alias(c) for c, name in flat.items()]
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 
 
 def whole_text(text: str | Column) -> Column:
@@ -18,6 +19,11 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(whole_text(text), F.lit(WORD), F.lit(0))
 
 
+def spaced_words(text: str | Column) -> Column:
+    """All words in order, each with the white space after it, the first also with that before it."""
+    return F.regexp_extract_all(whole_text(text), F.lit(rf"(?:\A{SPACE}+)?{WORD}{SPACE}*"), F.lit(0))
+
+
 def word_count(text: str | Column) -> Column:
     return F.size(words(text)).cast("long")
 

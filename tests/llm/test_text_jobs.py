@@ -125,6 +125,21 @@ def test_mix_meets_targets_and_texts_agree_with_the_report(docs, rows):
     assert mixed == {r.doc_id: r.taken for r in report if r.taken}
 
 
+def test_documents_mixed_in_part_keep_their_white_space_and_passages(spark):
+    # Made-up text: numbered words, a line each, indented by turns.
+    text = "  " + "".join(f"w{i}\n" + "\t" * (i % 3) for i in range(20 * mixing.BLOCK_WORDS))
+    docs = spark.createDataFrame([(1, text, "en", "a", len(text))], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = mixing.mix_documents(docs).collect()
+    assert all((r.doc_id, r.lang, r.source, r.n_chars) == (1, "en", "a", len(r.text)) for r in rows)
+    mixed = [r.text for r in rows]
+    assert all(part in text for part in mixed)
+    assert sum(len(WORD.findall(part)) for part in mixed) == 30 * mixing.BLOCK_WORDS
+    # The whole document once, and half of its blocks in several runs that don't touch.
+    runs = sorted((text.index(part), part) for part in mixed if part != text)
+    assert len(runs) == len(mixed) - 1 > 1
+    assert all(at + len(part) < after for (at, part), (after, _) in zip(runs, runs[1:]))
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for operator in (near_duplicates.duplicate_groups, repeats.remove_repeats, quality_rules.judge, mixing.mix_report, mixing.mix_documents):
