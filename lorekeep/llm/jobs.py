@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, repeats, similar_vectors, toxicity, warc
+from lorekeep.llm import collocations, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, repeats, similar_vectors, toxicity, warc
 from lorekeep.session import run_folder
 
 
@@ -83,3 +83,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats, byte for byte, somewhere in the corpus."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language over all documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
