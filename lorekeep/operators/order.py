@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sample size per bucket used to choose bucket boundaries.
-_SAMPLES_PER_BUCKET = 20
+from lorekeep.session import run_folder
+from lorekeep.sources.store import write_table
+
+# `monotonically_increasing_id` keeps a row's partition above this bit and its place there below.
+_PLACE_BITS = 33
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:
@@ -19,46 +22,26 @@ def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position"
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_position(df: DataFrame, key: Column, order: list[Column], buckets: int | None = None,
-                  position: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Add the 1-based place of every row in the total order ``order``.
 
-    ``key`` is a struct column whose ascending order equals ``order`` (for a
-    descending number, negate it).  A plain ``row_number()`` over an
-    unpartitioned window would send every row to one task; instead rows are
-    cut into ``buckets`` contiguous key ranges whose boundaries come from a
-    sample of keys, each bucket is numbered in its own task, and bucket
-    offsets (one count per bucket) are added.  The boundaries are fixed
-    literals, so the bucket of a row never changes between the two passes.
+    A plain ``row_number()`` over an unpartitioned window would send every row
+    to one task.  Instead rows are range-partitioned and sorted, each partition
+    is numbered in place, and the number of rows in the partitions before it is
+    added.  The numbered rows are written to the run's shared folder, so a lost
+    executor can't renumber them.
     """
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_key", key)
-    n = keyed.count()
-    if n == 0:
-        return df.withColumn(position, F.lit(None).cast("bigint"))
-    fraction = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
-    sample = sorted(tuple(r[0]) for r in keyed.select("_key").sample(fraction=fraction, seed=17).collect())
-    cuts = []
-    for i in range(1, buckets):
-        if sample:
-            b = sample[min(len(sample) - 1, i * len(sample) // buckets)]
-            if not cuts or b > cuts[-1]:
-                cuts.append(b)
-    key_type = keyed.schema["_key"].dataType
-    if cuts:
-        bounds = F.array(
-            *[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(c, key_type.fields)]) for c in cuts]
-        )
-        bucket = F.size(F.filter(bounds, lambda b: b <= F.col("_key")))
-    else:
-        bucket = F.lit(0)
-    bucketed = keyed.withColumn("_bucket", bucket)
-    counts = sorted((r[0], r[1]) for r in bucketed.groupBy("_bucket").count().collect())
-    offsets, running = {}, 0
-    for b, c in counts:
-        offsets[b] = running
-        running += c
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    return bucketed.withColumn(position, offset_map[F.col("_bucket")] + F.row_number().over(w)).drop("_key", "_bucket")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = write_table(
+        ordered.withColumn(position, F.monotonically_increasing_id()), run_folder(df.sparkSession, "positions")
+    )
+    part = F.shiftright(position, _PLACE_BITS)
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per partition, so the window and the broadcast stay small.
+    counts = stored.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", before.alias("before"))
+    within = F.col(f"s.{position}").bitwiseAND((1 << _PLACE_BITS) - 1)
+    return (
+        stored.alias("s")
+        .join(F.broadcast(counts).alias("c"), F.shiftright(f"s.{position}", _PLACE_BITS) == F.col("c.part"))
+        .select(*[f"s.`{c}`" for c in df.columns if c != position], (F.col("c.before") + within + 1).alias(position))
+    )

@@ -136,8 +136,7 @@ def link_rank_job(spark: SparkSession, tables: str, out: str | None = None) -> D
     n, digest = pairs.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
     pr = G.PageRank(spark, pairs, os.path.join(out, "rounds", f"{n}_{digest}"))
     ranks = pr.run(G.ROUNDS)
-    ranked = with_position(ranks, F.struct((-F.col("rank")).alias("k1"), F.col("node").alias("k2")),
-                           [F.desc("rank"), F.asc("node")])
+    ranked = with_position(ranks, [F.desc("rank"), F.asc("node")])
     target = os.path.join(out, "ranks")
     ranked.select("node", "rank", F.col("position").cast("bigint")).orderBy("position").write.mode(
         "overwrite"

@@ -11,11 +11,12 @@ def test_with_position_matches_sorted_order(spark):
     rnd = random.Random(3)
     rows = [(f"n{i}", float(rnd.choice([0.15, 0.15, 1.0, rnd.random()]))) for i in range(700)]
     df = spark.createDataFrame(rows, "node string, rank double")
-    out = with_position(df, F.struct((-F.col("rank")).alias("k1"), F.col("node").alias("k2")),
-                        [F.desc("rank"), F.asc("node")], buckets=7)
+    out = with_position(df.repartition(5), [F.desc("rank"), F.asc("node")])
+    assert out.columns == ["node", "rank", "position"]
     got = {r["node"]: r["position"] for r in out.collect()}
     want = {n: i + 1 for i, (n, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+    assert with_position(df.limit(0), [F.asc("node")]).count() == 0
 
 
 def test_top_k(spark):
