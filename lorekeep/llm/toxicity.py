@@ -22,6 +22,7 @@ from lorekeep.llm.boosting import Tree, boost, isotonic, log_odds
 from lorekeep.llm.text_bytes import SPACE, Texts, text_blocks
 
 TRAINING_DOCUMENTS = 6000
+LONGEST_TRAINING_TEXT = 50_000  # bytes; with the number of documents it bounds what the driver holds
 FOLDS = 3
 STEMS = (4, 6)  # letters that an entry for all words of a stem fixes
 LEAST_LIFT = 2.5  # log-odds by which an entry must favour toxic documents
@@ -131,11 +132,17 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
 def train(labelled: DataFrame) -> Model | None:
     """Fit on at most ``TRAINING_DOCUMENTS`` rows of (key, label, text), chosen by hash of the key.
 
+    Chosen texts of more than ``LONGEST_TRAINING_TEXT`` bytes are left out.
     None if there are fewer than ``FOLDS`` labelled rows.
     """
     known = labelled.where("label IS NOT NULL")
-    chosen = known.select(F.xxhash64("key").alias("h"), "key").distinct().orderBy("h", "key").limit(TRAINING_DOCUMENTS)
-    sample = known.join(F.broadcast(chosen), "key").select("h", "label", F.coalesce("text", F.lit("")))
+    keys = known.select(F.xxhash64("key").alias("h"), "key").distinct().orderBy("h", "key").limit(TRAINING_DOCUMENTS)
+    # A semi-join, so the texts are narrowed down before they meet their labels.
+    sample = (
+        known.join(F.broadcast(keys.select("key")), "key", "left_semi")
+        .select(F.xxhash64("key"), "label", F.coalesce("text", F.lit("")).alias("text"))
+        .where(F.octet_length("text") <= LONGEST_TRAINING_TEXT)
+    )
     rows = sorted(tuple(r) for r in sample.toLocalIterator())
     return fit([r[2] for r in rows], np.array([r[1] for r in rows])) if len(rows) >= FOLDS else None
 
