@@ -33,12 +33,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text", fingerprint: str = "fi
     empty fingerprint.  Repeated rows, other columns and empty tables pass
     through; a column already named ``fingerprint`` is replaced.
     """
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c != fingerprint]
+    flat = {c: f"column{k}" for k, c in enumerate(docs.columns)}  # whatever the columns of `docs` are called
+    others = [F.col(name).alias(c) for c, name in flat.items() if c != fingerprint]
     shingle = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE_WORDS)])
     last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
     hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftrightunsigned(shingle(i), 32))
-    # Apart in a struct, whatever the columns of `docs` are called.
-    rows = computed(docs.select(F.struct(*docs.columns).alias("row")), words=words(F.lower(whole_text(F.col(f"row.`{text}`")))))
+    rows = computed(docs.toDF(*flat.values()), words=words(F.lower(whole_text(flat[text]))))
     rows = computed(rows, hashes=F.when(F.size("words") > 0, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>")))
     rows = computed(rows, low=F.filter("hashes", lambda h: h < _BOUND))
     kept = F.when(F.size("low") >= LEAST_KEPT, F.sort_array("low")).otherwise(F.slice(F.sort_array("hashes"), 1, LEAST_KEPT))
