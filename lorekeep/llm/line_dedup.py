@@ -2,16 +2,17 @@
 
 A window is three consecutive lines.  Of a window that occurs more than once,
 the first occurrence stays (in order of document id) and the lines of the
-later ones go.  The first line of its kind anywhere is never removed.
+later ones go, also where a later one overlaps the first: of five equal lines
+one is left.
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.llm.words import WORD
+from lorekeep.llm.words import WORD, computed
 
 WINDOW_LINES = 3
 
@@ -30,7 +31,7 @@ def windows(docs: DataFrame) -> DataFrame:
         ),
     )
     return (
-        docs.select("doc_id", F.md5("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+        computed(docs.select("doc_id", F.md5("text").alias("text_key"), "text"), lines=F.split("text", "\n"))
         .where(F.size("lines") >= WINDOW_LINES)
         .select("doc_id", "text_key", F.inline(at_each))
         .where("window is not null")
@@ -44,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     empty texts, stay as they are.  Rows with the same id and text are one
     document to this rule: they keep or lose the same lines.  A null id comes
     after all others.  Other columns are passed through unchanged, but for
-    ``n_chars``, which follows the text.
+    ``n_chars``, which follows the text, and ``n_removed``, which is replaced.
     """
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "at")
     found = windows(docs)
@@ -56,17 +57,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = (
         found.join(repeated, "window").where(place != F.col("first"))
         .groupBy("doc_id", "text_key").agg(covered.alias("covered"))
-        .withColumn("covered", F.map_from_arrays("covered", "covered"))
     )
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.map_contains_key("covered", i)), "\n")
-    hit = F.col("r.covered").isNotNull()
-    text: Column = F.when(hit, kept).otherwise(F.col("text"))
-    out = docs.alias("d").join(
-        removed.alias("r"), F.expr("d.doc_id <=> r.doc_id AND md5(d.text) = r.text_key"), "left"
+    flat = {c: f"column{k}" for k, c in enumerate(docs.columns)}  # whatever the columns of `docs` are called
+    text = F.col(flat["text"])
+    out = docs.toDF(*flat.values()).join(
+        removed, F.col(flat["doc_id"]).eqNullSafe(F.col("doc_id")) & (F.md5(text) == F.col("text_key")), "left"
     )
-    new = {"text": text, "n_chars": F.when(hit, F.length(kept)).otherwise(F.col("d.n_chars"))} if "n_chars" in docs.columns else {"text": text}
+    hit = F.col("covered").isNotNull()
+    out = computed(out, lines=F.when(hit, F.split(text, "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
+    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
+    out = computed(out, kept=F.when(hit, kept))
+    new = {"text": F.coalesce("kept", text)}
+    if "n_chars" in flat:
+        new["n_chars"] = F.when(hit, F.length("kept")).otherwise(F.col(flat["n_chars"]))
     return out.select(
-        *[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"d.`{c}`") for c in docs.columns],
+        *[new.get(c, F.col(name)).cast(docs.schema[c].dataType).alias(c) for c, name in flat.items() if c != "n_removed"],
         F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed"),
     )

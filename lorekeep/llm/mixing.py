@@ -213,8 +213,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     Of one taken in part, each unbroken run of taken words is a row of its own,
     with the white space that the document has between and after them.
     """
-    row = F.struct(*docs.columns).alias("row")  # apart, whatever its columns are called
-    laid, sources = lay_out(docs.select("doc_id", "source", "text", row), keep=("row",))
+    flat = {c: f"column{k}" for k, c in enumerate(docs.columns)}  # whatever the columns of `docs` are called
+    rows = docs.toDF(*flat.values())
+    key = F.struct(*[F.xxhash64(F.lit(seed), *flat.values()).alias(f"hash{seed}") for seed in (1, 2)])
+    rows = rows.withColumn("key", key)
+    laid, sources = lay_out(rows.select(*[F.col(flat[c]).alias(c) for c in ("doc_id", "source", "text")], "key"), keep=("key",))
     spans = F.sort_array(F.collect_list(F.struct("from_word", "to_word")))
     taken = (
         mixture(laid.select("nth", "offset", "size"), sources)
@@ -229,13 +232,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         runs, lambda r: F.array_join(F.slice("all_words", r.from_word + 1, r.to_word - r.from_word), "")
     )
     partial = F.col("taken") < F.col("size")
-    flat = {c: f"column{k}" for k, c in enumerate(docs.columns)}
-    joined = (
-        laid.alias("d").where("size > 0")
-        .join(taken.alias("t"), F.expr("d.nth = t.nth AND d.offset = t.offset"))
-        # Flat, as the optimizer can lose fields of a struct that passes through a generator.
-        .select(*[F.col(f"row.`{c}`").alias(name) for c, name in flat.items()], "size", "taken", "spans")
-    )
+    takes = laid.alias("d").where("size > 0").join(taken.alias("t"), F.expr("d.nth = t.nth AND d.offset = t.offset"))
+    # Only here do the texts move: equal rows once, to all that is taken from them.
+    joined = rows.dropDuplicates(["key"]).join(takes.select("key", "size", "taken", "spans"), "key").drop("key")
     whole = flat["text"]
     mixed = computed(joined, all_words=F.when(partial, spaced_words(whole))).select(
         *flat.values(), F.explode(F.when(partial, parts).otherwise(F.array(whole))).alias("text")

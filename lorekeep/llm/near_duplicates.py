@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lorekeep.llm.components import components
 from lorekeep.llm.text_bytes import shingle_hashes, text_blocks, word_hashes
+from lorekeep.llm.words import on_documents
 from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
@@ -186,8 +187,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents are linked when their sets of five-word shingles share at least
     75 % of their union; a component is what links reach, known by its least
     doc_id, whose document is kept.  Texts without words link with nothing.
-    Rows that repeat an id share its component; a null id is its own group
-    unless linked, and never names one that has other ids.
+    Rows that repeat an id are documents of their own: different texts under one
+    id link only if they are alike.  A null id is its own group unless linked,
+    and never names one that has other ids.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -232,7 +234,6 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     further = squares.groupBy("coordinate", "value", "i", "j").applyInArrow(_link_square, "a binary, b binary")
     links = links.union(write_table(further, run_folder(spark, "further-links")))
 
-    # Rows are tied together by their sets and, where an id repeats, by the id.
     groups = components(links)
     named = rows.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     least = named.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
@@ -242,6 +243,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+@on_documents
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each near-duplicate group: that of the least doc_id.
 

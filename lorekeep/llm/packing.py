@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,38 +25,38 @@ END_OF_TEXT = 1
 # are a handful, so padding is negligible well below this number already.
 PIECES_PER_TASK = 250_000
 
+CHUNK_BYTES = 32_000_000  # ids packed together where they are made
+ROWS_CUT_AT_ONCE = 1000
+
+PLACE_SCHEMA = "sequence_id long, offset long"
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def cut_documents(
-    docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None, keep_ids: bool = False
-) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch], folder: str, window: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")] + ["ids"] * keep_ids
+    types = [pa.int64()] * 5 + [pa.binary()] * keep_ids
+    encode, end = encoder(folder).encode, END_OF_TEXT.to_bytes(4, "little")
+    for batch in batches:
+        rows: list[list] = [[] for _ in names]
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids = encode(text.as_py() or "") + end
+            for at in range(0, len(ids), 4 * window):
+                piece = ids[at : at + 4 * window]
+                row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece)
+                for column, value in zip(rows, row):
+                    column.append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], names=names)
+
+
+def cut_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None) -> DataFrame:
     """Token pieces of every document: full windows, then the remainder.
 
     Each document's ids are those of its whole text (null: empty) and a
     closing id, so an empty document is one piece of one id.  Repeated rows are
-    cut once each.  With ``keep_ids`` the pieces carry their ids (little-endian
-    unsigned 32-bit) in ``ids``.
+    cut once each.
     """
     folder = tokenizer_folder(tokenizer_dir)
-    end = END_OF_TEXT.to_bytes(4, "little")
-    names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")] + ["ids"] * keep_ids
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder).encode
-        for batch in batches:
-            rows: list[list] = [[] for _ in names]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                for at in range(0, len(ids), 4 * window):
-                    piece = ids[at : at + 4 * window]
-                    row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece)
-                    for column, value in zip(rows, row):
-                        column.append(value)
-            types = [pa.int64()] * 5 + [pa.binary()] * keep_ids
-            yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], names=names)
-
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + ", ids binary" * keep_ids)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _cut(batches, folder, window, False), PIECE_SCHEMA)
 
 
 class OpenWindows:
@@ -105,49 +106,65 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
-def pack(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+def _placed(batches: list[pa.RecordBatch], window: int, first: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with their places in windows numbered from ``first``."""
+    table = pa.Table.from_batches(batches).sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    places = best_fit(table["length"].to_pylist(), window)
+    table = table.append_column("sequence_id", pa.array([first + n for n, _ in places], pa.int64()))
+    table = table.append_column("offset", pa.array([at for _, at in places], pa.int64()))
+    yield from table.to_batches(max_chunksize=50_000)
+
+
+def pack(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place: ``sequence_id``, ``offset``.
 
     The pieces are written once to the run's shared folder (a lost executor
     costs a re-read, not a re-tokenization) and dealt evenly, whatever their
     document ids, to tasks that pack them independently.  An empty table gives
-    no pieces; columns other than doc_id and text are ignored.  With
-    ``keep_ids`` the pieces are placed by length alone and their ids joined
-    back by a key of the stored piece, so no task holds the ids of all its pieces.
+    no pieces; columns other than doc_id and text are ignored.
     """
-    spark = docs.sparkSession
-    cut = cut_documents(docs, window, tokenizer_dir, keep_ids)
-    pieces = write_table(
-        cut.withColumn("piece", F.monotonically_increasing_id()) if keep_ids else cut, run_folder(spark, "packing")
-    )
-    lengths = pieces.drop("ids")
+    pieces = write_table(cut_documents(docs, window, tokenizer_dir), run_folder(docs.sparkSession, "packing"))
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        table = pa.Table.from_batches(batches, schema) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        places = best_fit(table["length"].to_pylist(), window)
-        first = TaskContext.get().partitionId() << 40
-        table = table.append_column("sequence_id", pa.array([first + n for n, _ in places], pa.int64()))
-        table = table.append_column("offset", pa.array([at for _, at in places], pa.int64()))
-        yield from table.combine_chunks().to_batches(max_chunksize=50_000)
-
-    schema = pa.schema([(n, pa.int64()) for n in lengths.columns])
-    out = PIECE_SCHEMA + ", piece long" * keep_ids + ", sequence_id long, offset long"
-    placed = lengths.repartition(tasks).mapInArrow(place, out)
-    if not keep_ids:
-        return placed
-    return placed.join(pieces.select("piece", "ids"), "piece").select(*pieces.drop("piece").columns, "sequence_id", "offset")
+        if own := [batch for batch in batches if batch.num_rows]:
+            yield from _placed(own, window, TaskContext.get().partitionId() << 40)
+
+    return pieces.repartition(tasks).mapInArrow(place, f"{PIECE_SCHEMA}, {PLACE_SCHEMA}")
+
+
+def pack_ids(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``pack``, with the token ids (little-endian unsigned 32-bit) of each piece in ``ids``.
+
+    Every task packs the pieces it cuts, about ``CHUNK_BYTES`` of ids at a
+    time, so ids never leave the task that made them.  A chunk fills thousands
+    of windows and leaves few of them half empty.
+    """
+    folder = tokenizer_folder(tokenizer_dir)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, first = [], 0, TaskContext.get().partitionId() << 40
+        for batch in _cut((part for b in batches for part in _parts(b)), folder, window, True):
+            held.append(batch)
+            size += batch.nbytes
+            if size > CHUNK_BYTES:
+                yield from _placed(held, window, first)
+                first += sum(map(len, held))  # more than the windows used
+                held, size = [], 0
+        if size:
+            yield from _placed(held, window, first)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"{PIECE_SCHEMA}, ids binary, {PLACE_SCHEMA}")
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS_CUT_AT_ONCE) for at in range(0, batch.num_rows, ROWS_CUT_AT_ONCE))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed sequences themselves: ``sequence_id``, ``length``, ``ids``.
 
-    ``packed`` must carry ids.  A sequence holds at most one window of ids, so
+    ``packed`` is the result of ``pack_ids``.  A sequence holds at most one window of ids, so
     each group is small.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -10,12 +10,12 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.llm.words import WORD, computed, whole_text, words
+from lorekeep.llm.words import WORD, computed, on_documents, whole_text, words
 
 SHINGLE = 8
 SAMPLE_ROWS = 2000  # about so many rows, drawn from the whole table
@@ -23,7 +23,7 @@ SYMBOLS = "[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 # Rejecting conditions besides the base rule, on the columns of `text_statistics`.
-RULES: Mapping[str, Column | str] = {
+RULES: Mapping[str, str] = {
     "symbols": "n_symbols > 0.4 * n_words",
     "repeated_lines": "n_dup_lines > 0.5 * size(split(text, '\\n'))",
     "shouting": "length(regexp_replace(text, '[^\\\\p{Lu}]', '')) > 0.6 * word_chars",
@@ -31,8 +31,15 @@ RULES: Mapping[str, Column | str] = {
 }
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with counts over each whole text (null: empty).
+# The base rule in parts, which can be tested apart.
+BASE_RULES: Mapping[str, str] = {
+    "few_words": "n_words < 20",
+    "repeated_words": "100 * n_repeat_words > 30 * n_words",
+}
+
+
+def text_statistics(docs: DataFrame, wanted: Collection[str] = STATISTICS[:5]) -> DataFrame:
+    """``docs`` with counts over each whole text (null: empty), or the ``wanted`` ones of them.
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``;
     ``n_dup_lines``, lines with a word equal to an earlier line;
@@ -52,27 +59,52 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lambda a: a["n"],
     )
     lines = F.filter(F.split(whole_text("text"), "\n"), lambda line: line.rlike(WORD))
-    out = computed(docs.drop(*STATISTICS), _words=words("text"), _lines=lines)
-    out = computed(out, _hashes=F.when(last >= 0, hashes))
-    out = computed(out, _by_hash=F.when(F.size("_hashes") > F.size(F.array_distinct("_hashes")), by_hash))
-    out = computed(
-        out,
-        n_words=F.size("_words").cast("long"),
-        word_chars=F.length(F.array_join("_words", "")).cast("long"),
-        n_symbols=F.regexp_count(whole_text("text"), F.lit(SYMBOLS)).cast("long"),
-        n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        n_repeat_words=F.coalesce(F.when(F.col("_by_hash").isNotNull(), cover), F.lit(0)).cast("long"),
-    )
-    return out.drop("_words", "_hashes", "_by_hash", "_lines").withColumn(
-        "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
-    )
+    out = computed(docs.drop(*wanted), _words=words("text"), _lines=lines if "n_dup_lines" in wanted else F.lit(None))
+    if "n_repeat_words" in wanted:
+        out = computed(out, _hashes=F.when(last >= 0, hashes))
+        out = computed(out, _by_hash=F.when(F.size("_hashes") > F.size(F.array_distinct("_hashes")), by_hash))
+    statistics = {
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": F.regexp_count(whole_text("text"), F.lit(SYMBOLS)).cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_repeat_words": F.coalesce(F.when(F.col("_by_hash").isNotNull(), cover), F.lit(0)).cast("long"),
+    }
+    return computed(out, **{name: statistics[name] for name in wanted}).drop("_words", "_hashes", "_by_hash", "_lines")
+
+
+def _counted_in(rule: str) -> list[str]:
+    return [name for name in STATISTICS[:5] if name in rule]
+
+
+@on_documents
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, without counting what can't change a verdict.
+
+    Rules are tested one after the other, those with the most rejections per
+    second on a sample first.  Each counts only what it needs, and only in the
+    documents that all rules before it left.
+    """
+    rules = {**BASE_RULES, **RULES}
+    fraction = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    sample = docs.select("text").sample(fraction, seed=3).cache()
+    try:
+        sample.count()
+        order = rule_order({name: text_statistics(sample, _counted_in(rule)) for name, rule in rules.items()}, rules)
+    finally:
+        sample.unpersist()
+    left = docs
+    for name in order:
+        missing = [c for c in _counted_in(rules[name]) if c not in left.columns]
+        left = (text_statistics(left, missing) if missing else left).where(F.expr(f"NOT ({rules[name]})"))
+    return left
 
 
-def rule_order(sample: DataFrame, rules: Mapping[str, Column | str]) -> list[str]:
-    """Rule names by documents rejected per second on ``sample``, best first."""
+def rule_order(samples: Mapping[str, DataFrame], rules: Mapping[str, str]) -> list[str]:
+    """Rule names by documents rejected per second on each one's sample, best first."""
     worth = {}
     for name, rule in rules.items():
-        rejected = sample.select(F.count_if(F.expr(rule)).alias("n"), F.count("*").alias("all"))
+        rejected = samples[name].select(F.count_if(F.expr(rule)).alias("n"), F.count("*").alias("all"))
         began = time.perf_counter()
         n, everything = rejected.first()
         worth[name] = (n + 1) / (everything + 1) / (time.perf_counter() - began)
@@ -85,12 +117,13 @@ def judge(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     Null and empty texts have no words and are rejected; repeated rows are
     judged alike.  Columns of ``docs`` named like a statistic are replaced.
     """
-    judged = text_statistics(docs)
+    base_failed = F.expr(" OR ".join(BASE_RULES.values()))
+    judged = text_statistics(docs.drop(*STATISTICS)).withColumn("base_failed", base_failed)
     fraction = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    sample = text_statistics(docs.sample(fraction, seed=3)).cache()
+    sample = text_statistics(docs.select("text").sample(fraction, seed=3)).cache()
     try:
         sample.count()
-        order = rule_order(sample.where("NOT base_failed"), rules)
+        order = rule_order(dict.fromkeys(rules, sample.where(~base_failed)), rules)
     finally:
         sample.unpersist()
     verdict = F.when(F.col("base_failed"), False)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -35,3 +39,18 @@ def computed(df: DataFrame, **columns: Column) -> DataFrame:
     and lambda that uses it.  A generator of one row stops that.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def on_documents(operator: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Make an operator that selects or rewrites documents ignore and keep all columns but the documents' own.
+
+    The others get neutral names while it runs, so none can clash with a
+    column that the operator uses.
+    """
+
+    @functools.wraps(operator)
+    def run(docs: DataFrame) -> DataFrame:
+        names = [c if c in DOCUMENT else f"other{k}" for k, c in enumerate(docs.columns)]
+        return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+    return run

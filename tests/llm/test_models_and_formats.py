@@ -17,7 +17,7 @@ def test_pieces_hold_every_id_once_and_windows_are_gapless(spark):
     texts = ["", None, "one  two\n\n three ", "word " * 5000, "Ünïcode — it's fine", " lead", "tail \n x"] + ["a b c"] * 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    packed = packing.pack(docs, keep_ids=True)
+    packed = packing.pack_ids(docs)
     rows = packed.collect()
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]

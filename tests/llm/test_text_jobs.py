@@ -95,6 +95,12 @@ def test_quality_statistics_match_plain_counts(docs, rows):
         assert not (failed and r.kept)
 
 
+def test_the_cascade_keeps_what_the_verdicts_keep(docs):
+    kept = {r.doc_id for r in quality_rules.judge(docs).where("kept").collect()}
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == kept
+    assert 0 < len(kept) < docs.count()
+
+
 def test_later_occurrences_of_three_lines_go(spark):
     passage = "first line\nsecond line\nthird line"
     table = [(2, "own\n" + passage + "\nend", 1), (1, passage + "\nmore", 2), (3, "second line\nthird line", 3), (4, None, 4), (4, None, 4), (5, "", 5)]
@@ -106,6 +112,24 @@ def test_later_occurrences_of_three_lines_go(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_removal_matches_brute_force(spark):
+    rng = random.Random(6)
+    lines = ["a", "b", "", " ", "c"]
+    # Made-up documents of few different lines, so windows repeat and overlap.
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for _ in range(40)] + ["x\n" * 5, "x\nx\nx"]
+    places = {}
+    windows = lambda text: [(k, tuple(w)) for s in [text.split("\n")] for k in range(len(s) - 2) if "".join(w := s[k : k + 3]).strip(" ")]
+    for i, text in enumerate(texts):
+        for k, window in windows(text):
+            places.setdefault(window, (i, k))
+    want = []
+    for i, text in enumerate(texts):
+        gone = {k + j for k, window in windows(text) if places[window] != (i, k) for j in range(3)}
+        want.append((i, "\n".join(s for k, s in enumerate(text.split("\n")) if k not in gone), len(gone)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, line_dedup.remove_repeated_lines(docs).collect())) == want
+
+
 def test_mix_meets_targets_and_texts_agree_with_the_report(docs, rows):
     report = mixing.mix_report(docs).collect()
     sizes = {i: len(WORD.findall(t or "")) for i, t, _ in rows}
