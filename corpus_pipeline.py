@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
+from lorekeep.llm.words import on_documents
 from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return quality_rules.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without three-line passages that an earlier one holds."""
-    return line_dedup.remove_repeated_lines(docs).select(*docs.columns)
+    return on_documents(line_dedup.remove_repeated_lines)(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the documents' pieces, with their places in fixed-length training sequences."""
-    return packing.pack(docs, keep_ids=True)
+    return packing.pack_ids(docs)
 
 
 STAGES = [
