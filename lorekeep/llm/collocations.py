@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorekeep.llm.phrase_trie import MOST_ENTRIES, PhraseTrie
+from lorekeep.llm.phrase_trie import END, MOST_ENTRIES, PhraseTrie
 from lorekeep.session import run_folder
 from lorekeep.sources.store import write_table
 
@@ -24,9 +25,29 @@ PHRASES = 2000
 BUCKETS = 64
 NO_LANGUAGE = "und"
 
-# Lower-case A-Z; all marks that end a piece of text become line ends.
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz" + 9 * b"\n")
-_RUNS = "lang string, first string, second string, third string, n long"
+# Lower-case A-Z; all marks that end a piece of text become one.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\x0a\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz" + 9 * END)
+_RUNS = "lang string, pair string, third string, n long"
+TEXT_BYTES = 8_000_000  # texts split into words at a time; only a longer text takes more
+
+
+def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """The words of all texts, with a mark after each piece."""
+    block, size = [], 0
+    for text in texts:
+        plain = text.as_buffer().to_pybytes().translate(_PLAIN)
+        block.append(plain.replace(END, b" . "))
+        size += len(plain)
+        if size > TEXT_BYTES:
+            yield _words(block)
+            block, size = [], 0
+    yield _words(block)
+
+
+def _words(texts: list[bytes]) -> pa.Array:
+    joined = pa.array([b" . ".join([*texts, b""])], pa.large_binary()).cast(pa.large_string())
+    words = pc.ascii_split_whitespace(joined).flatten().cast(pa.large_binary())
+    return words.filter(pc.greater(pc.binary_length(words), 0))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,45 +58,43 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from table.add_column(0, "lang", pa.array([lang] * len(table), pa.string())).to_batches(100_000)
 
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_buffer()
-            if text is None:
-                continue
-            if lang not in tries:
-                tries[lang] = PhraseTrie()
-            for piece in text.to_pybytes().translate(_PLAIN).split(b"\n"):
-                if words := piece.split():
-                    yield from runs(lang, tries[lang].add(words))
-            while sum(trie.held for trie in tries.values()) > 2 * MOST_ENTRIES:
-                fullest = max(tries, key=lambda lang: tries[lang].held)
+        batch = batch.filter(batch.column(1).is_valid())
+        for lang in batch.column(0).unique().to_pylist():
+            own = batch.column(1).filter(pc.equal(batch.column(0), lang))
+            for words in _blocks(own):
+                yield from runs(lang, tries.setdefault(lang, PhraseTrie()).add(words))
+            # All languages together hold about as much as one may.
+            while sum(map(len, tries.values())) > MOST_ENTRIES:
+                fullest = max(tries, key=lambda lang: len(tries[lang]))
                 yield from runs(fullest, tries.pop(fullest).rest())
     for lang, trie in tries.items():
         yield from runs(lang, trie.rest())
 
 
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, words, n) of all words and of phrases that occur ``LEAST_COUNT`` times; (lang, n) words in all.
+    """(lang, phrase, n) of all words and phrases that occur ``LEAST_COUNT`` times; (lang, n) of all words.
 
-    ``phrase`` lists the words; single words are counted however rare.
+    ``phrase`` lists its words.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    counted = texts.mapInArrow(_count, _RUNS)
-    merged = (
-        counted.repartition("lang", "first", "second")
-        .groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
+    pair = Window.partitionBy("lang", "pair")
+    single, often = "instr(pair, ' ') = 0", f"n >= {LEAST_COUNT}"
+    # Most pairs are rare and leave before their continuations are merged.
+    runs = (
+        texts.mapInArrow(_count, _RUNS).repartition("lang", "pair")
+        .withColumn("pair_n", F.sum("n").over(pair)).where(f"{single} OR pair_n >= {LEAST_COUNT}")
     )
-    pair = Window.partitionBy("lang", "first", "second")
+    merged = runs.groupBy("lang", "pair", "pair_n", "third").agg(F.sum("n").alias("n"))
     kept = write_table(
-        merged.withColumn("pair_n", F.sum("n").over(pair)).withColumn("leads", F.col("third") == F.min("third").over(pair))
-        .where(f"second = '' OR leads AND pair_n >= {LEAST_COUNT} OR third != '' AND n >= {LEAST_COUNT}"),
+        merged.withColumn("leads", F.col("third") == F.min("third").over(pair)).where(f"leads OR {often}"),
         run_folder(docs.sparkSession, "phrases"),
     )
+    words = F.split("pair", " ")
     phrases = (
-        kept.where("second = ''").select("lang", F.array("first").alias("phrase"), "n")
-        .union(kept.where(f"second != '' AND leads AND pair_n >= {LEAST_COUNT}").select("lang", F.array("first", "second"), "pair_n"))
-        .union(kept.where(f"third != '' AND n >= {LEAST_COUNT}").select("lang", F.array("first", "second", "third"), "n"))
+        kept.where(f"leads AND pair_n >= {LEAST_COUNT}").select("lang", words.alias("phrase"), F.col("pair_n").alias("n"))
+        .union(kept.where(f"third != '' AND {often}").select("lang", F.array_append(words, F.col("third")), "n"))
     )
-    return phrases, kept.where("second = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    return phrases, kept.where(single).groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, most: int = PHRASES) -> DataFrame:

@@ -2,38 +2,76 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-
-BURST = 4096  # entries that make a container burst
-MOST_ENTRIES = 1_000_000  # entries held before subtrees are spilled
-MOST_WORDS = 1_000_000  # distinct words held before everything is spilled
-STEP = 200_000  # words added between two looks at the size
-
-END = 0  # the id of no word, as the third of a run cut short by the end of its piece
-_BITS = 32
-
-
-class Vocabulary(dict):
-    """Word to id, in order of first sight; an unknown word gets the next id."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
+import pyarrow.compute as pc
+
+BURST = 65_536  # entries that make a container burst
+MOST_ENTRIES = 2_000_000  # entries held before subtrees are spilled
+STEP = 500_000  # words counted at a time
+
+END = b"."  # the mark between two pieces of text, which no run crosses; its id is 0
+_BITS = 21
+_THIRD = (1 << _BITS) - 1
+
+
+class Container:
+    """Counts of the runs from ``start`` up to the next container, folded by hash."""
+
+    def __init__(self, start: int, keys: np.ndarray, counts: np.ndarray):
+        self.start, self._keys, self._counts = start, keys, counts
+        self._fresh: list[np.ndarray] = []
+        self._unfolded = 0
+
+    def __len__(self) -> int:
+        return len(self._keys) + self._unfolded
+
+    def __lt__(self, other: Container) -> bool:
+        return self.start < other.start
+
+    def add(self, keys: np.ndarray) -> None:
+        self._fresh.append(keys)
+        self._unfolded += len(keys)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys and their counts."""
+        if self._fresh:
+            counts = np.concatenate([self._counts, np.ones(self._unfolded, np.int64)])
+            rows = pa.table({"key": np.concatenate([self._keys, *self._fresh]), "n": counts})
+            rows = rows.group_by("key", use_threads=False).aggregate([("n", "sum")])
+            self._keys, self._counts = rows["key"].to_numpy(), rows["n_sum"].to_numpy()
+            self._fresh, self._unfolded = [], 0
+        return self._keys, self._counts
+
+    def burst(self) -> Container | None:
+        """Split between two first words or, below a single one, between two second words.
+
+        The upper part leaves as a new container; None if all runs share both.
+        """
+        keys, counts = self.entries()
+        middle = int(np.partition(keys, len(keys) // 2)[len(keys) // 2])
+        for level in (2 * _BITS, _BITS):
+            word = middle >> level
+            for start in (word << level, (word + 1) << level):
+                above = keys >= start
+                if above.any() and not above.all():
+                    self._keys, self._counts = keys[~above], counts[~above]
+                    return Container(start, keys[above], counts[above])
+        return None
 
 
 class PhraseTrie:
     """How often each run of up to three words occurs, in bounded memory.
 
     Every word that has a follower adds one entry: itself, the next word and
-    the one after (or ``END``).  A run of two words occurs as often as all
-    entries that begin with it.  The entries below a first word lie in one hash
-    container, keyed by the second and third; a container that grows beyond
-    ``BURST`` bursts into one for each second word.  Once the trie is full, its
-    largest subtrees leave it whole, each as a sorted run.
+    the one after, or no word where the piece ends.  A run of two words occurs
+    as often as all entries that begin with it.  Entries lie in containers,
+    each for a range of first words.  One that grows beyond ``BURST`` entries
+    bursts in two, down to ranges of second words.  Once the trie is full, its
+    largest subtrees leave it whole, as sorted runs.
     """
 
     def __init__(self, most_entries: int = MOST_ENTRIES, burst: int = BURST, step: int = STEP):
@@ -41,92 +79,79 @@ class PhraseTrie:
         self._clear()
 
     def _clear(self) -> None:
-        self.words = Vocabulary({b"": END})
-        self._small: defaultdict[int, defaultdict[int, int]] = defaultdict(lambda: defaultdict(int))
-        self._burst_open: dict[int, defaultdict[int, defaultdict[int, int]]] = {}
-        self._singles: defaultdict[int, int] = defaultdict(int)
-        self._unseen = self._counted = 0
-
-    @property
-    def held(self) -> int:
-        """About how many entries the trie holds; never fewer."""
-        return self._counted + self._unseen
-
-    def add(self, words: list[bytes]) -> Iterator[pa.Table]:
-        """Count the runs of one piece of text; yields what had to be spilled."""
-        at = 0
-        while at < len(words):
-            # Steps of a very long piece overlap by the two words that a run looks ahead.
-            known = self.words
-            ids = [known[word] for word in words[at : at + self._step + 2]]
-            own = ids[: self._step]
-            singles, small, burst = self._singles, self._small, self._burst_open
-            for word in own:
-                singles[word] += 1
-            if len(ids) <= self._step + 1:
-                ids.append(END)
-            for first, second, third in zip(own, ids[1:], ids[2:]):
-                if first in burst:
-                    burst[first][second][third] += 1
-                else:
-                    small[first][second << _BITS | third] += 1
-            at += self._step
-            self._unseen += len(own)
-            if self._unseen >= self._step:
-                self._unseen = 0
-                yield from self._spill_if_full()
-
-    def _sizes(self) -> dict[int, int]:
-        """Entries below each first word, after bursting the containers that grew too large."""
-        for first in [first for first, box in self._small.items() if len(box) > self._burst]:
-            node = self._burst_open[first] = defaultdict(lambda: defaultdict(int))
-            for key, n in self._small.pop(first).items():
-                node[key >> _BITS][key & (1 << _BITS) - 1] = n
-        sizes = {first: len(box) for first, box in self._small.items()}
-        return sizes | {first: sum(map(len, node.values())) for first, node in self._burst_open.items()}
-
-    def _spill_if_full(self) -> Iterator[pa.Table]:
-        sizes = self._sizes()
-        if len(self.words) > MOST_WORDS:
-            yield from self.rest()
-            return
-        left = sum(sizes.values())
-        if left > self._most:
-            largest = []
-            for first in sorted(sizes, key=sizes.get, reverse=True):
-                if left <= self._most // 2:
-                    break
-                largest.append(first)
-                left -= sizes[first]
-            yield self._run(largest)
-        self._counted = left
-
-    def _run(self, firsts: list[int]) -> pa.Table:
-        """Take whole subtrees out of the trie: (first, second, third, n), sorted."""
-        heads, keys, counts = [], [], []
-        for first in sorted(firsts):
-            if node := self._burst_open.pop(first, None):
-                own = {second << _BITS | third: n for second, box in node.items() for third, n in box.items()}
-            else:
-                own = self._small.pop(first)
-            key = np.fromiter(own.keys(), np.int64, len(own))
-            order = np.argsort(key)
-            keys.append(key[order])
-            counts.append(np.fromiter(own.values(), np.int64, len(own))[order])
-            heads.append(np.full(len(own), first))
-        key = np.concatenate([np.zeros(0, np.int64), *keys])
-        return self._table(np.concatenate([np.zeros(0, np.int64), *heads]), key >> _BITS, key & (1 << _BITS) - 1,
-                           np.concatenate([np.zeros(0, np.int64), *counts]))
-
-    def _table(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> pa.Table:
-        words = pa.array(self.words, pa.binary()).cast(pa.string())
-        columns = [words.take(pa.array(ids)) for ids in (first, second, third)]
-        return pa.table([*columns, pa.array(n)], names=["first", "second", "third", "n"])
+        none = np.zeros(0, np.int64)
+        self._ids = {END: 0}
+        self._singles = np.zeros(1, np.int64)
+        self._containers = [Container(0, none, none)]
+
+    def __len__(self) -> int:
+        return sum(map(len, self._containers))
+
+    def add(self, words: pa.Array) -> Iterator[pa.Table]:
+        """Count the runs of consecutive words (binary), whose pieces end in ``END``; yields what was spilled."""
+        for at in range(0, len(words), self._step):
+            # Steps overlap by the two words that a run looks ahead.
+            part = words.slice(at, self._step + 2).dictionary_encode()
+            if len(self._ids) + len(part.dictionary) > _THIRD:
+                yield from self.rest()
+            known = self._ids
+            new = np.array([known.setdefault(w, len(known)) for w in part.dictionary.to_pylist()], np.int64)
+            ids = np.concatenate([new[part.indices.to_numpy()], [0, 0]])
+            own = ids[: min(self._step, len(part))]
+            singles = np.bincount(own, minlength=len(known))
+            singles[: len(self._singles)] += self._singles
+            self._singles = singles
+            second, third = ids[1 : len(own) + 1], ids[2 : len(own) + 2]
+            keys = (own << 2 * _BITS | second << _BITS | third)[(own > 0) & (second > 0)]
+            self._insert(keys)
+            if len(self) > self._most:
+                yield self._run(self._largest())
+
+    def _insert(self, keys: np.ndarray) -> None:
+        starts = np.array([c.start for c in self._containers])
+        place = np.searchsorted(starts, keys, side="right") - 1
+        keys = keys[np.argsort(place.astype(np.uint16), kind="stable")]
+        ends = np.cumsum(np.bincount(place, minlength=len(starts)))
+        for container, own in zip(list(self._containers), np.split(keys, ends[:-1])):
+            if len(own):
+                container.add(own)
+            grown = [container]
+            while grown:
+                full = grown.pop()
+                if len(full) > self._burst and len(full.entries()[0]) > self._burst and (upper := full.burst()):
+                    insort(self._containers, upper)
+                    grown += [full, upper]
+
+    def _largest(self) -> list[Container]:
+        """The largest containers that together hold half of all entries, which leave the trie."""
+        left, largest = len(self), []
+        for container in sorted(self._containers, key=len, reverse=True):
+            if left <= self._most // 2:
+                break
+            largest.append(container)
+            left -= len(container)
+        none = np.zeros(0, np.int64)
+        gone = {c.start for c in largest}
+        self._containers = [Container(c.start, none, none) if c.start in gone else c for c in self._containers]
+        return sorted(largest)
+
+    def _run(self, containers: list[Container]) -> pa.Table:
+        """(pair, third, n) of whole subtrees, sorted by word ids."""
+        parts = []
+        for keys, counts in (c.entries() for c in containers):
+            order = np.argsort(keys)
+            parts.append((keys[order], counts[order]))
+        keys, counts = (np.concatenate(x) for x in zip(*parts))
+        words = self._words()
+        first, second, third = (words.take(pa.array(ids)) for ids in (keys >> 2 * _BITS, keys >> _BITS & _THIRD, keys & _THIRD))
+        return pa.table({"pair": pc.binary_join_element_wise(first, second, " "), "third": third, "n": counts})
+
+    def _words(self) -> pa.Array:
+        return pa.array([b"", *list(self._ids)[1:]], pa.binary()).cast(pa.string())
 
     def rest(self) -> Iterator[pa.Table]:
-        """Everything still held, with the counts of single words (no second, no third); empties the trie."""
-        yield self._run([*self._small, *self._burst_open])
-        single = np.fromiter(self._singles.keys(), np.int64, len(self._singles))
-        none = np.zeros(len(single), np.int64)
-        yield self._table(single, none, none, np.fromiter(self._singles.values(), np.int64, len(single)))
+        """Everything still held, and the counts of single words (as ``pair``, no third); empties the trie."""
+        yield self._run(self._containers)
+        words = self._words()[1:]
+        yield pa.table({"pair": words, "third": pa.array([""] * len(words), pa.string()), "n": self._singles[1:]})
         self._clear()

@@ -59,7 +59,11 @@ def text_statistics(docs: DataFrame, wanted: Collection[str] = STATISTICS[:5]) -
         lambda a: a["n"],
     )
     lines = F.filter(F.split(whole_text("text"), "\n"), lambda line: line.rlike(WORD))
-    out = computed(docs.drop(*wanted), _words=words("text"), _lines=lines if "n_dup_lines" in wanted else F.lit(None))
+    out = docs.drop(*wanted)
+    if "_words" not in docs.columns:
+        out = computed(out, _words=words("text"))
+    if "n_dup_lines" in wanted:
+        out = computed(out, _lines=lines)
     if "n_repeat_words" in wanted:
         out = computed(out, _hashes=F.when(last >= 0, hashes))
         out = computed(out, _by_hash=F.when(F.size("_hashes") > F.size(F.array_distinct("_hashes")), by_hash))
@@ -70,7 +74,7 @@ def text_statistics(docs: DataFrame, wanted: Collection[str] = STATISTICS[:5]) -
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(F.when(F.col("_by_hash").isNotNull(), cover), F.lit(0)).cast("long"),
     }
-    return computed(out, **{name: statistics[name] for name in wanted}).drop("_words", "_hashes", "_by_hash", "_lines")
+    return computed(out, **{name: statistics[name] for name in wanted}).drop("_hashes", "_by_hash", "_lines", *{"_words"} - {*docs.columns})
 
 
 def _counted_in(rule: str) -> list[str]:
@@ -87,13 +91,13 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     rules = {**BASE_RULES, **RULES}
     fraction = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    sample = docs.select("text").sample(fraction, seed=3).cache()
+    sample = computed(docs.select("text").sample(fraction, seed=3), _words=words("text")).cache()
     try:
         sample.count()
         order = rule_order({name: text_statistics(sample, _counted_in(rule)) for name, rule in rules.items()}, rules)
     finally:
         sample.unpersist()
-    left = docs
+    left = computed(docs, _words=words("text"))  # every rule needs them
     for name in order:
         missing = [c for c in _counted_in(rules[name]) if c not in left.columns]
         left = (text_statistics(left, missing) if missing else left).where(F.expr(f"NOT ({rules[name]})"))
