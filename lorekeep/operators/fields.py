@@ -55,14 +55,18 @@ def labelled(text: Column, label: str) -> Column:
     return F.filter(F.transform(parts, read), lambda x: x.isNotNull())
 
 
-def linked_word(text: Column) -> Column:
+def linked_word(text: Column, before: str = "") -> Column:
     """``struct<word, link, tail>`` of an anchor around one word at the start of ``text``, or null.
 
-    The anchor ends at the first ``</a>`` with a lone word before it.
+    The anchor ends at the first ``</a>`` with a lone word before it and a
+    match of ``before`` behind it.
     """
     ends = F.split(text, "</a>", -1)
     held = lambda part: F.substring_index(part, ">", -1)
-    fits = lambda part, i: (i < F.size(ends) - 1) & F.contains(part, F.lit(">")) & _is(held(part), WORD)
+    fits = lambda part, i: (
+        (i < F.size(ends) - 1) & F.contains(part, F.lit(">")) & _is(held(part), WORD)
+        & (F.get(ends, i + 1).rlike(before) if before else F.lit(True))
+    )
     at = F.array_position(F.transform(ends, fits), True).cast("int")
     return F.when(
         text.startswith("<a") & (at > 0),
@@ -165,7 +169,7 @@ def _effect_entry(piece: Column) -> Column:
     """A label with plain text, or with a linked word and the text after it; a lone linked word if neither."""
 
     def read(e: Column) -> Column:
-        anchor, plain = linked_word(e["rest"]), _start(e["rest"], EFFECT_TEXT[1:])
+        anchor, plain = linked_word(e["rest"], EFFECT_TEXT), _start(e["rest"], EFFECT_TEXT[1:])
         more = _start(anchor["tail"], EFFECT_TEXT[1:])
         return F.struct(
             e["label"].alias("type"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lorekeep.operators import graph as G
 from lorekeep.operators.order import top_k, with_position
 from lorekeep.session import run_folder
-from lorekeep.sources.edges import edge_tokens, split_edge_lines
+from lorekeep.sources.edges import edge_tokens, read_edge_files, split_edge_lines
 from lorekeep.tables import load
 
 
@@ -142,3 +142,13 @@ def link_rank_job(spark: SparkSession, tables: str, out: str | None = None) -> D
         "overwrite"
     ).parquet(target)
     return spark.read.parquet(target)
+
+
+def load_edge_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load edge list text files: one ``(file, line_no, src, dst)`` per well-formed line.
+
+    Lines of fewer than two tokens go to ``out/quarantine`` with their file and line number.
+    """
+    edges, bad = read_edge_files(spark, path)
+    bad.write.mode("overwrite").parquet(os.path.join(out or run_folder(spark, "load_edge_files"), "quarantine"))
+    return edges

@@ -96,7 +96,7 @@ def spell_catalogue_build(spark: SparkSession, tables: str, out: str | None = No
         os.path.join(out, "dropped_pages")
     )
     records = X.spell_record(blocks)
-    return C.replace_collection(records, os.path.join(out, "collection"))
+    return C.Collection(spark, os.path.join(out, "collection")).replace(records)
 
 
 # -- the exported collection --------------------------------------------------

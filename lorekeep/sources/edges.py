@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lorekeep.functions.text import EDGE_NONSPACE
+from lorekeep.session import run_folder
+from lorekeep.sources.store import write_table
 
 
 def edge_tokens(line):
@@ -36,14 +38,34 @@ def read_edge_list(edge_lines: DataFrame) -> DataFrame:
     return split_edge_lines(edge_lines)[0]
 
 
-def read_edge_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read edge list text files into ``(edges, quarantine)`` keyed by file name.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line_no, line)`` of text files, with exact 1-based line numbers.
 
-    Text files carry no line numbers that survive splitting, so rows are keyed
-    by file and the line's text; use a ``(file, line_no, line)`` table when
-    positions matter.
+    Lines end at LF, CR LF or a lone CR.  Large files are read in splits, by
+    many tasks: each line is placed within its split, and the lines of the
+    splits before it in the file are added.  The placed lines are written to
+    the run's shared folder first, since a second reading may be split
+    elsewhere.  ``file`` is the value of a partition folder ``file=...``, else
+    the file's path.
     """
-    lines = spark.read.text(path).select(
-        F.input_file_name().alias("file"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    lines = spark.read.text(path)
+    name = F.col("file").cast("string") if "file" in lines.columns else F.col("_metadata.file_path")
+    placed = write_table(
+        lines.select(
+            name.alias("file"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+            # Ascending in the order of reading, so without gaps within a split.
+            F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+        ),
+        run_folder(spark, "text-lines"),
     )
-    return split_edge_lines(lines)
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        placed.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+        .select("path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    )
+    return placed.join(splits, ["path", "split"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_edge_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(edges, quarantine)`` of edge list text files, both with file and line number."""
+    return split_edge_lines(read_text_lines(spark, path))

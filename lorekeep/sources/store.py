@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as parquet and return a DataFrame reading it back."""
     df.write.mode(mode).parquet(path)

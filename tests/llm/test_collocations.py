@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from lorekeep.llm.collocations import collocations
@@ -56,16 +57,16 @@ def test_a_full_trie_spills_whole_subtrees():
     pieces = [[b"%d" % min(rng.randrange(60), rng.randrange(60)) for _ in range(rng.randint(1, 900))] for _ in range(60)]
     trie, runs = PhraseTrie(most_entries=3000, burst=50, step=100), []
     for piece in pieces:
-        runs += trie.add(piece)
+        runs += trie.add(pa.array([*piece, b"."], pa.large_binary()))
     assert runs
     got = Counter()
     for run in [*runs, *trie.rest()]:
-        keys = list(zip(*(run[c].to_pylist() for c in ("first", "second", "third"))))
+        keys = list(zip(run["pair"].to_pylist(), run["third"].to_pylist()))
         assert len(set(keys)) == len(keys)
         got.update(dict(zip(keys, run["n"].to_pylist())))
     want = Counter()
     for piece in pieces:
         text = [w.decode() for w in piece]
-        want.update((w, "", "") for w in text)
-        want.update(zip(text, text[1:], [*text[2:], ""]))
+        want.update((w, "") for w in text)
+        want.update(zip(map(" ".join, zip(text, text[1:])), [*text[2:], ""]))
     assert got == want

@@ -109,6 +109,14 @@ def test_effects(spark, block, expected):
     assert got == expected
 
 
+def test_effects_take_the_first_anchor_that_text_follows(spark):
+    will, reflex = A("Will"), A("Reflex")
+    got = one(spark, X.effects_of, f"<b>Saving Throw</b> {will}/{reflex} negates")
+    assert [tuple(e) for e in got] == [("Saving Throw", "Reflex negates", f"{will}/{reflex} negates")]
+    got = one(spark, X.effects_of, f"<b>Target</b> {A('one')}, {A('creature')} touched")
+    assert [(e["type"], e["value"]) for e in got] == [("Target", "creature touched")]
+
+
 def test_effects_entity_after_label_splits_on_semicolon(spark):
     got = [tuple(e) for e in one(spark, X.effects_of, "<b>Range</b>&nbsp;touch")]
     assert got == [("", "", ""), ("", "", "")]
