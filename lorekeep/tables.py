@@ -46,6 +46,7 @@ CREATURE_RECORDS = T.StructType(
 
 SCHEMAS = {
     "wiki_pages": WIKI_PAGES,
+    "rulebook_pages": WIKI_PAGES,
     "edge_lines": EDGE_LINES,
     "spell_docs": SPELL_DOCS,
     "creature_records": CREATURE_RECORDS,
