@@ -8,7 +8,7 @@ at the end, after deduplication has been combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorekeep.operators.order import top_k
@@ -168,3 +168,19 @@ def approx_top_spells(postings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("c") >= F.lit(share * total)).select(
         "spell", F.col("c").cast("double").alias("approx_count")
     )
+
+
+def spell_count_quantiles(edges: DataFrame, per_mille: tuple[int, ...] = (500, 900, 990, 999, 1000)) -> DataFrame:
+    """``(q, n_spells)``: the least count that at least a share ``q`` of all creatures don't exceed.
+
+    Creatures are first counted by their number of spells.  That histogram has
+    one row per number that occurs, so running totals over it need no sort of
+    all creatures.  Shares are in thousandths, which keeps them exact.
+    """
+    sizes = edges.groupBy("target").agg(F.count("*").alias("n_spells")).groupBy("n_spells").agg(F.count("*").alias("n"))
+    up_to = Window.orderBy("n_spells").rowsBetween(Window.unboundedPreceding, 0)
+    totals = sizes.select("n_spells", F.sum("n").over(up_to).alias("up_to"), F.sum("n").over(Window.partitionBy()).alias("n"))
+    return (
+        totals.withColumn("q", F.explode(F.array(*map(F.lit, per_mille)))).where("1000 * up_to >= q * n")
+        .groupBy("q").agg(F.min("n_spells").alias("n_spells")).select((F.col("q") / 1000).alias("q"), "n_spells")
+    )

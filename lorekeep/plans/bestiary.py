@@ -194,3 +194,8 @@ def bestiary_graph_end_to_end(spark: SparkSession, tables: str, out: str | None
     vertices = I.graph_vertices(index, edges)
     sinks.write_gexf(vertices, edges, os.path.join(out, "graph.gexf"))
     return I.vertex_degrees(vertices, edges)
+
+
+def creature_spell_count_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact quantiles of distinct spells per creature name, to size the buckets that split hot creatures."""
+    return I.spell_count_quantiles(I.graph_edges(_postings(spark, tables)))

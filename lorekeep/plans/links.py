@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.operators import graph as G
+from lorekeep.operators.distance import click_depths
 from lorekeep.operators.order import top_k, with_position
 from lorekeep.session import run_folder
 from lorekeep.sources.edges import edge_tokens, read_edge_files, split_edge_lines
 from lorekeep.tables import load
 
+HOME = "https://grimoire.example/"
+
 
 def _edges(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return split_edge_lines(load(spark, tables, "edge_lines"))
@@ -152,3 +155,8 @@ def load_edge_files(spark: SparkSession, path: str, out: str | None = None) -> D
     edges, bad = read_edge_files(spark, path)
     bad.write.mode("overwrite").parquet(os.path.join(out or run_folder(spark, "load_edge_files"), "quarantine"))
     return edges
+
+
+def page_click_depth(spark: SparkSession, tables: str, start: str = HOME) -> DataFrame:
+    """How many clicks separate each page from the home page; null for pages that no path reaches."""
+    return click_depths(_pairs(spark, tables), start)
