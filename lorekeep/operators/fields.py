@@ -236,11 +236,12 @@ def extract_description(blocks_df: DataFrame, marker: str = "DESCRIPTION") -> Da
     return blocks_df.withColumn("description", description_of(F.col("blocks"), marker))
 
 
-def spell_record(blocks_df: DataFrame) -> DataFrame:
-    """Assemble the nested spell record from ``(url, title, blocks)`` in one projection."""
+def spell_record(blocks_df: DataFrame, *keep: str) -> DataFrame:
+    """Assemble the nested spell record from ``(url, title, blocks)`` in one projection, after the columns to ``keep``."""
     header = F.split(_block(0), ";", -1)
     return blocks_df.select(
         "url",
+        *keep,
         "title",
         school_of(header[0]).alias("school"),
         classes_of(F.get(header, 1)).alias("classes"),

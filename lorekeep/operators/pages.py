@@ -14,7 +14,9 @@ from lorekeep.functions.page_scan import SCAN, scan_pages
 from lorekeep.functions.text import py_strip, slug_name, title_runs
 from lorekeep.functions.urls import resolve, url_path
 from lorekeep.operators.fields import spell_record
+from lorekeep.operators.history import record_versions
 from lorekeep.sources.pages import is_successful
+from lorekeep.tables import SPELL_FIELDS
 
 SPELL_PATH = r"^/magic/all-spells/[^/]+/[^/]+/$"
 LISTING_PATH = "/bestiary/monster-listings/"
@@ -58,6 +60,24 @@ def build_spells(wiki_pages: DataFrame) -> DataFrame:
     return spell_record(spell_page_blocks(wiki_pages))
 
 
+def spell_history(wiki_pages: DataFrame) -> DataFrame:
+    """Every version of every spell record, with the time it was in force.
+
+    ``(url, version, page_id, valid_from, valid_to)`` and the record's fields.
+    A fetched page without a heading or paragraphs has no record and ends the
+    version before it.  Rows without ``valid_to`` are those of :func:`build_spells`.
+    """
+    fetched = wiki_pages.filter(is_successful(wiki_pages) & is_spell_page()).select("url", "page_id", "fetched_at", "html")
+    scanned = scan_pages(fetched).select("url", "page_id", "fetched_at", "scan.title", "scan.blocks")
+    has_record = (F.col("title").isNotNull() & (F.size("blocks") > 0)).alias("has_record")
+    records = spell_record(scanned.select("*", has_record), "page_id", "fetched_at", "has_record").select(
+        "url", "page_id", "fetched_at", F.when(F.col("has_record"), F.struct(*SPELL_FIELDS)).alias("record")
+    )
+    return record_versions(records, "url", "fetched_at", "page_id", "record").select(
+        "url", "version", "page_id", "valid_from", "valid_to", "record.*"
+    )
+
+
 def extract_index_links(scanned: DataFrame) -> DataFrame:
     """``(url, pos, href)``: first anchor of each ``.ogn-childpages ul > li``, resolved, fragment kept.
 

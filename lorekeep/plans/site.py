@@ -12,6 +12,7 @@ from lorekeep.operators import graph as G
 from lorekeep.operators import pages as P
 from lorekeep.session import run_folder
 from lorekeep.sources.pages import is_successful
+from lorekeep.sources.store import write_table
 from lorekeep.tables import load
 
 
@@ -87,6 +88,39 @@ def crawl_link_edges(spark: SparkSession, tables: str) -> DataFrame:
     return links.distinct().join(urls.withColumnRenamed("url", "dst"), "dst", "left_semi").select("src", "dst")
 
 
+def crawl_link_graph_summary(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """One row of counts of the link graph found in the pages, to compare with those of the edge list.
+
+    ``n_lines`` counts the anchors of current pages, ``n_malformed`` those that
+    lead to no current page.  The pages are parsed once: anchors are counted
+    per pair of pages, stored, and both the anchors and the graph summed up
+    from there.
+    """
+    pages = _pages(spark, tables)
+    anchors = P.scanned_pages(pages, "anchors").select(F.col("url").alias("src"), F.explode("scan.anchors.href").alias("href"))
+    pairs = anchors.groupBy("src", strip_fragment(resolve(F.col("href"), F.col("src"))).alias("dst")).agg(F.count("*").alias("n"))
+    urls = pages.filter(is_successful(pages)).select(F.col("url").alias("dst"), F.lit(True).alias("current")).distinct()
+    links = write_table(pairs.join(urls, "dst", "left"), out or run_folder(spark, "crawl_link_graph_summary"))
+    edges = links.filter("current")
+    degrees = G.node_degrees(edges)
+    is_source, is_target = F.col("out_degree") > 0, F.col("in_degree") > 0
+    of_anchors = links.agg(
+        F.sum("n").alias("n_lines"),
+        F.sum(F.when(F.col("current").isNull(), F.col("n"))).alias("n_malformed"),
+        F.sum(F.when(F.col("current"), F.col("n"))).alias("n_edges_raw"),
+        F.count("current").alias("n_edges"),
+        F.count(F.when(F.col("current") & (F.col("src") == F.col("dst")), 1)).alias("n_self_loops"),
+    )
+    of_nodes = degrees.agg(
+        F.count(F.when(is_source, 1)).alias("n_sources"),
+        F.count(F.when(~is_source, 1)).alias("n_sinks"),
+        F.count(F.when(is_source & ~is_target, 1)).alias("n_unlinked_sources"),
+    )
+    counts = ["n_lines", "n_malformed", "n_edges_raw", "n_edges", "n_sources", "n_sinks", "n_self_loops", "n_unlinked_sources"]
+    both = of_anchors.unionByName(of_nodes, allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def crawl_link_graph_rank(spark: SparkSession, tables: str) -> DataFrame:
     return G.pagerank(spark, crawl_link_edges(spark, tables))
 

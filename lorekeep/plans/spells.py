@@ -59,6 +59,11 @@ def build_spells(spark: SparkSession, tables: str) -> DataFrame:
     return P.build_spells(_pages(spark, tables))
 
 
+def spell_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each version of each spell's record over all stored fetches, to see what a rule said at a given time."""
+    return P.spell_history(_pages(spark, tables))
+
+
 def spells_per_school(spark: SparkSession, tables: str) -> DataFrame:
     return S.spells_per_school(build_spells(spark, tables))
 

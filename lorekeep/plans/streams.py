@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.session import run_folder
-from lorekeep.streaming import jobs
+from lorekeep.streaming import edits, jobs
 from lorekeep.tables import table_path
 
 
@@ -22,3 +22,8 @@ def creature_index_stream(spark: SparkSession, tables: str) -> DataFrame:
 def edge_degree_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Out-degrees of the link graph, kept up to date from edge lines as they arrive."""
     return jobs.edge_degree_stream(spark, table_path(tables, "edge_lines"), run_folder(spark, "edge_degree_stream"))
+
+
+def creature_index_live(spark: SparkSession, tables: str) -> DataFrame:
+    """The spell-to-creatures index over edits as they arrive, without creatures that lost a spell since."""
+    return edits.creature_index_live(spark, table_path(tables, "creature_edits"), run_folder(spark, "creature_index_live"))

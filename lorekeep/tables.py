@@ -43,6 +43,16 @@ CREATURE_RECORDS = T.StructType(
         T.StructField("spells", T.ArrayType(T.StringType())),
     ]
 )
+CREATURE_EDITS = T.StructType(
+    [
+        T.StructField("edit_id", T.LongType()),
+        T.StructField("link", T.StringType()),
+        T.StructField("edited_at", T.TimestampType()),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("spells", T.ArrayType(T.StringType())),
+    ]
+)
 
 SCHEMAS = {
     "wiki_pages": WIKI_PAGES,
@@ -50,6 +60,7 @@ SCHEMAS = {
     "edge_lines": EDGE_LINES,
     "spell_docs": SPELL_DOCS,
     "creature_records": CREATURE_RECORDS,
+    "creature_edits": CREATURE_EDITS,
 }
 
 # The nested spell record produced by the extraction jobs and the collection.
