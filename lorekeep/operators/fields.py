@@ -11,6 +11,8 @@ A *word* is ASCII letters, digits and ``_``; white space is JavaScript's.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ PHRASE = rf"[\w{JS_SPACE_CHARS}+?]+"  # what a label of several words holds
 EFFECT_TEXT = rf"^[\w{JS_SPACE_CHARS}()+?]+"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it.
+
+    A plain Column is copied to each place that names it, and rules built on
+    rules would grow beyond what Spark plans quickly.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _last(items: Column) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
@@ -41,18 +52,19 @@ def labelled(text: Column, label: str) -> Column:
     A label counts only with one white space character behind it, which is
     not part of ``rest``.
     """
-    parts = F.split(text, "<b>", -1)
 
-    def read(part: Column, i: Column) -> Column:
+    def read(parts: Column, part: Column, i: Column) -> Column:
         onward = F.array_join(F.slice(parts, i + 1, F.size(parts)), "<b>")
         name = F.substring_index(part, "</b>", 1)
-        after = F.substr(onward, F.length(name) + len("</b>") + 1)
-        return F.when(
-            (i > 0) & F.contains(part, F.lit("</b>")) & _is(name, label) & _start(after, JS_SPACE).isNotNull(),
-            F.struct(name.alias("label"), F.substr(after, F.lit(2)).alias("rest")),
+        fits = (i > 0) & F.contains(part, F.lit("</b>")) & _is(name, label)
+        after = F.when(fits, F.substr(onward, F.length(name) + len("</b>") + 1))
+        return _let(
+            after,
+            lambda t: F.when(_start(t, JS_SPACE).isNotNull(), F.struct(name.alias("label"), F.substr(t, F.lit(2)).alias("rest"))),
         )
 
-    return F.filter(F.transform(parts, read), lambda x: x.isNotNull())
+    found = _let(F.split(text, "<b>", -1), lambda parts: F.transform(parts, lambda part, i: read(parts, part, i)))
+    return F.filter(found, lambda x: x.isNotNull())
 
 
 def linked_word(text: Column, before: str = "") -> Column:
@@ -61,21 +73,24 @@ def linked_word(text: Column, before: str = "") -> Column:
     The anchor ends at the first ``</a>`` with a lone word before it and a
     match of ``before`` behind it.
     """
-    ends = F.split(text, "</a>", -1)
     held = lambda part: F.substring_index(part, ">", -1)
-    fits = lambda part, i: (
-        (i < F.size(ends) - 1) & F.contains(part, F.lit(">")) & _is(held(part), WORD)
-        & (F.get(ends, i + 1).rlike(before) if before else F.lit(True))
-    )
-    at = F.array_position(F.transform(ends, fits), True).cast("int")
-    return F.when(
-        text.startswith("<a") & (at > 0),
-        F.struct(
-            held(F.get(ends, at - 1)).alias("word"),
-            F.concat(F.array_join(F.slice(ends, 1, F.greatest(at, F.lit(1))), "</a>"), F.lit("</a>")).alias("link"),
-            F.array_join(F.slice(ends, at + 1, F.size(ends)), "</a>").alias("tail"),
-        ),
-    )
+
+    def fits(ends: Column, part: Column, i: Column) -> Column:
+        word = (i < F.size(ends) - 1) & F.contains(part, F.lit(">")) & _is(held(part), WORD)
+        return word & F.get(ends, i + 1).rlike(before) if before else word
+
+    def read(ends: Column, at: Column) -> Column:
+        return F.when(
+            F.get(ends, F.lit(0)).startswith("<a") & (at > 0),
+            F.struct(
+                held(F.get(ends, at - 1)).alias("word"),
+                F.concat(F.array_join(F.slice(ends, 1, F.greatest(at, F.lit(1))), "</a>"), F.lit("</a>")).alias("link"),
+                F.array_join(F.slice(ends, at + 1, F.size(ends)), "</a>").alias("tail"),
+            ),
+        )
+
+    first = lambda ends: F.array_position(F.transform(ends, lambda part, i: fits(ends, part, i)), True).cast("int")
+    return _let(F.split(text, "</a>", -1), lambda ends: _let(first(ends), lambda at: read(ends, at)))
 
 
 def _linked(entries: Column) -> Column:
@@ -93,22 +108,24 @@ def school_of(fragment: Column) -> Column:
     The speciality follows the school: an anchor in parentheses if the
     fragment has one anywhere, else a plain word, in parentheses or not.
     """
-    found = _last(_linked(labelled(fragment, WORD)))
-    tail = found["a"]["tail"]
-    opened = F.regexp_extract(tail, rf"^{JS_SPACE}\((.*)", 1)
-    inner = linked_word(opened)
-    plain = F.regexp_extract(tail, rf"^{JS_SPACE}\(?({WORD})", 1)
-    speciality = F.when(
-        F.contains(fragment, F.lit("(<a")), F.when(inner["tail"].startswith(")"), inner["word"])
-    ).otherwise(F.when(plain != "", plain))
     none = F.lit("")
-    return F.when(
-        found.isNotNull(),
-        F.struct(
-            found["label"].alias("type"), found["a"]["word"].alias("value"), found["a"]["link"].alias("link"),
-            speciality.alias("speciality"),
-        ),
-    ).otherwise(F.struct(none.alias("type"), none.alias("value"), none.alias("link"), none.alias("speciality")))
+
+    def speciality(tail: Column) -> Column:
+        opened = F.regexp_extract(tail, rf"^{JS_SPACE}\((.*)", 1)
+        plain = F.regexp_extract(tail, rf"^{JS_SPACE}\(?({WORD})", 1)
+        linked = _let(linked_word(opened), lambda a: F.when(a["tail"].startswith(")"), a["word"]))
+        return F.when(F.contains(fragment, F.lit("(<a")), linked).otherwise(F.when(plain != "", plain))
+
+    def read(found: Column) -> Column:
+        return F.when(
+            found.isNotNull(),
+            F.struct(
+                found["label"].alias("type"), found["a"]["word"].alias("value"), found["a"]["link"].alias("link"),
+                speciality(found["a"]["tail"]).alias("speciality"),
+            ),
+        ).otherwise(F.struct(none.alias("type"), none.alias("value"), none.alias("link"), none.alias("speciality")))
+
+    return _let(_last(_linked(labelled(fragment, WORD))), read)
 
 
 # -- class levels ------------------------------------------------------------
@@ -116,21 +133,20 @@ def school_of(fragment: Column) -> Column:
 
 def _level_entries(piece: Column) -> Column:
     """Classes are what stands before a closing tag, levels the number after it."""
-    parts = F.split(piece, "</", -1)
 
-    def read(part: Column, i: Column) -> Column:
-        names = F.split(F.substring_index(part, ">", -1), "/", -1)
+    def read(parts: Column, part: Column, i: Column) -> Column:
         level = F.regexp_extract(F.get(parts, i + 1), rf"^{WORD}>{JS_SPACE}(\d+)", 1)
         in_anchor = F.exists(F.slice(parts, 1, i + 1), lambda x: F.contains(x, F.lit("<a")))
-        fits = in_anchor & (level != "") & (F.size(names) <= 2) & F.forall(names, lambda n: _is(n, WORD))
-        return F.when(
-            fits, F.transform(names, lambda n: F.struct(n.alias("class"), level.try_cast("int").alias("level")))
+        entries = lambda names: F.when(
+            in_anchor & (level != "") & (F.size(names) <= 2) & F.forall(names, lambda n: _is(n, WORD)),
+            F.transform(names, lambda n: F.struct(n.alias("class"), level.try_cast("int").alias("level"))),
         )
+        return _let(F.split(F.substring_index(part, ">", -1), "/", -1), entries)
 
-    found = F.filter(F.transform(parts, read), lambda x: x.isNotNull())
-    shared = F.get(F.filter(found, lambda x: F.size(x) == 2), F.lit(0))
     none = F.array(F.struct(F.lit("").alias("class"), F.lit(None).cast("int").alias("level")))
-    return F.coalesce(shared, _last(found), none)
+    shared = lambda found: F.get(F.filter(found, lambda x: F.size(x) == 2), F.lit(0))
+    every = _let(F.split(piece, "</", -1), lambda parts: F.transform(parts, lambda part, i: read(parts, part, i)))
+    return _let(F.filter(every, lambda x: x.isNotNull()), lambda found: F.coalesce(shared(found), _last(found), none))
 
 
 def classes_of(level_piece: Column) -> Column:
@@ -144,17 +160,21 @@ def classes_of(level_piece: Column) -> Column:
 
 def _casting_entry(line: Column) -> Column:
     """A label with a list if the line has a comma, else with one value: ``1 standard``, or the whole rest."""
-    labels = labelled(line, PHRASE)
     amount = lambda e: _start(e["rest"], rf"\d+{JS_SPACE}{WORD}")
     # A value that is a whole rest takes in any later label.
-    found = F.coalesce(F.get(F.filter(labels, lambda e: amount(e).isNull()), F.lit(0)), _last(labels))
+    pick = lambda labels: F.coalesce(F.get(F.filter(labels, lambda e: amount(e).isNull()), F.lit(0)), _last(labels))
     listed = F.contains(line, F.lit(","))
     items = F.transform(F.split(F.get(F.split(line, "</b>", -1), F.lit(1)), ",", -1), js_trim)
-    one = F.array(F.coalesce(amount(found), found["rest"]))
-    return F.when(
-        found.isNotNull(),
-        F.struct(found["label"].alias("type"), F.when(listed, items).otherwise(one).alias("values"), listed.alias("is_list")),
-    ).otherwise(F.struct(F.lit("").alias("type"), F.array(F.lit("")).alias("values"), F.lit(False).alias("is_list")))
+    none = F.struct(F.lit("").alias("type"), F.array(F.lit("")).alias("values"), F.lit(False).alias("is_list"))
+
+    def read(found: Column) -> Column:
+        one = F.array(F.coalesce(amount(found), found["rest"]))
+        values = F.when(listed, items).otherwise(one)
+        return F.when(
+            found.isNotNull(), F.struct(found["label"].alias("type"), values.alias("values"), listed.alias("is_list"))
+        ).otherwise(none)
+
+    return _let(_let(labelled(line, PHRASE), pick), read)
 
 
 def casting_of(block: Column) -> Column:
@@ -168,24 +188,26 @@ def casting_of(block: Column) -> Column:
 def _effect_entry(piece: Column) -> Column:
     """A label with plain text, or with a linked word and the text after it; a lone linked word if neither."""
 
+    text_after = lambda text: _start(text, EFFECT_TEXT[1:])
+    entry = lambda *values: F.struct(*[v.alias(n) for v, n in zip(values, ("type", "value", "link"))])
+
+    def linked(label: Column, anchor: Column) -> Column:
+        return _let(text_after(anchor["tail"]), lambda more: entry(
+            label, F.concat(anchor["word"], more), F.concat(anchor["link"], more)))
+
     def read(e: Column) -> Column:
-        anchor, plain = linked_word(e["rest"], EFFECT_TEXT), _start(e["rest"], EFFECT_TEXT[1:])
-        more = _start(anchor["tail"], EFFECT_TEXT[1:])
-        return F.struct(
-            e["label"].alias("type"),
-            F.coalesce(plain, F.concat(anchor["word"], more)).alias("value"),
-            F.when(plain.isNull(), F.concat(anchor["link"], more)).alias("link"),
-        )
+        with_anchor = _let(linked_word(e["rest"], EFFECT_TEXT), lambda a: linked(e["label"], a))
+        return _let(text_after(e["rest"]), lambda plain: F.when(
+            plain.isNotNull(), entry(e["label"], plain, F.lit(None).cast("string"))).otherwise(with_anchor))
+
+    def best(found: Column) -> Column:
+        link = _last(F.filter(F.transform(found, lambda x: x["link"]), lambda x: x.isNotNull()))
+        return _let(_last(found), lambda x: F.when(x.isNotNull(), entry(x["type"], x["value"], F.coalesce(link, F.lit("")))))
 
     found = F.filter(F.transform(labelled(piece, PHRASE), read), lambda x: x["value"].isNotNull())
-    link = _last(F.filter(F.transform(found, lambda x: x["link"]), lambda x: x.isNotNull()))
-    best, lone = _last(found), _last(_linked(labelled(piece, WORD)))
-    entry = lambda *values: F.struct(*[v.alias(n) for v, n in zip(values, ("type", "value", "link"))])
-    return (
-        F.when(best.isNotNull(), entry(best["type"], best["value"], F.coalesce(link, F.lit(""))))
-        .when(lone.isNotNull(), entry(lone["label"], lone["a"]["word"], lone["a"]["link"]))
-        .otherwise(entry(F.lit(""), F.lit(""), F.lit("")))
-    )
+    lone = _let(_last(_linked(labelled(piece, WORD))), lambda x: F.when(
+        x.isNotNull(), entry(x["label"], x["a"]["word"], x["a"]["link"])))
+    return F.coalesce(_let(found, best), lone, entry(F.lit(""), F.lit(""), F.lit("")))
 
 
 def effects_of(block: Column) -> Column:
