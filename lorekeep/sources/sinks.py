@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lorekeep.session import run_folder
 from lorekeep.sources import store
 
 GEXF_NS = "http://www.gexf.net/1.2draft"
@@ -67,24 +68,45 @@ def write_json_array(df: DataFrame, path: str, shards: int = 1, key: str | None
         spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def read_json_array(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records (shard folders are not columns)."""
-    return spark.read.schema(schema).json(path, multiLine=True).select(*schema.fieldNames())
+def _array_records(spark, path: str) -> DataFrame:
+    """``value``: the JSON text of each record of arrays that hold one object per line.
 
+    Such files are read in splits, so many tasks share a large array.  Any
+    other layout fails rather than lose records.
+    """
+    text = F.regexp_replace(F.regexp_replace("value", r"^\s*\[", ""), r"[,\]]\s*$", "")
+    whole = F.col("value").startswith("{") & F.col("value").endswith("}")
+    wrong = F.raise_error(F.concat(F.lit("not an array with one object per line: "), F.substr("value", F.lit(1), F.lit(80))))
+    found = spark.read.text(path).select(F.trim(text).alias("value")).filter(F.col("value") != "")
+    return found.select(F.when(whole, F.col("value")).otherwise(wrong).alias("value"))
+
+
+def read_json_array(spark, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read arrays written by :func:`write_json_array`, or laid out alike: one object per line.
+
+    Without a ``schema``, the records are stored as JSON Lines in the run's
+    shared folder and it is inferred from all of them.
+    """
+    records = _array_records(spark, path)
+    if schema is not None:
+        return records.select(F.from_json("value", schema).alias("r")).select("r.*")
+    lines = run_folder(spark, "json-array")
+    records.write.text(lines)
+    return spark.read.json(lines)
 
-def read_json_records(spark, path: str, schema: T.StructType | None = None, array: bool = False) -> DataFrame:
-    """Read JSON Lines (or, with ``array``, files holding one JSON array), inferring the schema if none."""
+
+def read_json_records(spark, path: str, schema: T.StructType | str | None = None, array: bool = False) -> DataFrame:
+    """Read JSON Lines, inferring the schema if none is given.
+
+    With ``array``, each file holds one JSON array in any layout and is read
+    whole by one task; :func:`read_json_array` shares out large ones.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path, multiLine=array)
 
 
-def parse_json_column(df: DataFrame, col: str, schema: T.StructType | str) -> DataFrame:
-    """Turn a column of JSON text into the columns of ``schema`` (unparseable text gives nulls)."""
-    return df.select(F.from_json(F.col(col), schema).alias("_j")).select("_j.*")
-
-
 # -- GEXF ----------------------------------------------------------------------
 
 

@@ -5,6 +5,8 @@ import json
 import os
 import xml.etree.ElementTree as ET
 
+import pytest
+
 from lorekeep.sources import sinks
 from lorekeep.tables import CREATURE_RECORDS
 
@@ -36,6 +38,41 @@ def test_json_array_empty_input(spark, scratch):
         assert json.load(fh) == []
 
 
+def test_large_json_array_is_read_by_several_tasks(spark, scratch):
+    rows = [(f"l{i:04d}", f"]\n[{i}, ", [f"S{i}", "},"]) for i in range(2_000)]
+    path = os.path.join(scratch, "large")
+    sinks.write_json_array(spark.createDataFrame(rows, CREATURE_RECORDS), path, shards=1)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        declared, inferred = sinks.read_json_array(spark, path, CREATURE_RECORDS), sinks.read_json_array(spark, path)
+        assert declared.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, declared.collect())) == rows
+        assert sorted(map(tuple, inferred.select("link", "name", "spells").collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_json_records_in_any_layout(spark, scratch):
+    records = [{"spell": "Fly", "creatures": ["Imp"]}, {"spell": "Web", "creatures": []}]
+    lines, indented, closed = (os.path.join(scratch, n) for n in ("lines.json", "indented.json", "closed.json"))
+    for path, text in (
+        (lines, "\n".join(map(json.dumps, records))),
+        (indented, json.dumps(records, indent=2)),
+        (closed, "[\n  " + ",\n  ".join(map(json.dumps, records)) + "\n]\n"),
+    ):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+    want = [("Fly", ["Imp"]), ("Web", [])]
+    read = lambda df: sorted(map(tuple, df.select("spell", "creatures").collect()))
+    for schema in (None, "spell string, creatures array<string>"):
+        assert read(sinks.read_json_records(spark, lines, schema)) == want
+        assert read(sinks.read_json_records(spark, indented, schema, array=True)) == want
+        assert read(sinks.read_json_array(spark, closed, schema)) == want
+    with pytest.raises(Exception, match="one object per line"):
+        sinks.read_json_array(spark, indented, "spell string").collect()
+
+
 def test_json_lines_renamed(spark, scratch):
     df = spark.createDataFrame([("Fly", ["Imp"])], "spell string, creatures array<string>")
     path = os.path.join(scratch, "jl")
