@@ -77,8 +77,9 @@ def _array_records(spark, path: str) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("value", r"^\s*\[", ""), r"[,\]]\s*$", "")
     whole = F.col("value").startswith("{") & F.col("value").endswith("}")
     wrong = F.raise_error(F.concat(F.lit("not an array with one object per line: "), F.substr("value", F.lit(1), F.lit(80))))
-    found = spark.read.text(path).select(F.trim(text).alias("value")).filter(F.col("value") != "")
-    return found.select(F.when(whole, F.col("value")).otherwise(wrong).alias("value"))
+    # Blank lines are told apart here too, as Spark may evaluate this before the filter.
+    record = F.when(whole, F.col("value")).when(F.col("value") != "", wrong)
+    return spark.read.text(path).select(F.trim(text).alias("value")).filter(F.col("value") != "").select(record.alias("value"))
 
 
 def read_json_array(spark, path: str, schema: T.StructType | str | None = None) -> DataFrame:
