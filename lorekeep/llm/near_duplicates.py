@@ -36,13 +36,13 @@ COORDINATES = 48
 # A pair at 75 % similarity agrees in 36 coordinates on average; in fewer than 24 about once in 30,000.
 MATCHES = 24
 HEADS_TRIED = 5
-# A long list is compared in squares of about this many sets a side.
+# A long list is compared in squares of about this many sets a side, fewer if their shingles take more bytes than this.
 SIDE = 1000
+SIDE_BYTES = 64 << 20
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-
 def _set_id(own: np.ndarray) -> bytes:
     """16 bytes that tell a sorted shingle set from all others."""
     import hashlib
@@ -219,8 +219,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "set_id")
     )
     split = (
-        labelled.groupBy("coordinate", "value", "component").agg(F.count("*").alias("n"))
-        .groupBy("coordinate", "value").agg(F.count("*").alias("parts"), F.ceil(F.sum("n") / SIDE).alias("sides"))
+        labelled.groupBy("coordinate", "value", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("coordinate", "value")
+        .agg(F.count("*").alias("parts"), F.ceil(F.greatest(F.sum("n") / SIDE, 8 * F.sum("shingles") / SIDE_BYTES)).alias("sides"))
         .where("parts > 1").drop("parts")
     )
     mixed = write_table(labelled.join(split, ["coordinate", "value"]), run_folder(spark, "mixed-lists"))

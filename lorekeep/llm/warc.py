@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
+import io
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.words import computed
 
-ARCHIVE_BYTES = 16 << 20  # readers hold one archive in memory
+ARCHIVE_BYTES = 16 << 20
+HELD_BYTES = 128 << 20  # larger archives are read piece by piece
+HEAD_BYTES = 1 << 20  # a longer record head counts as damage
+STEP = 1 << 15
 LEAST_REVISIT_BYTES = 0  # equal payloads from this size on are stored once
-GZIP_STEP = 1 << 15
 PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -44,8 +47,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
     payload = F.coalesce("html", F.lit(""))
     rows = computed(pages.select("page_id", one_line("url").alias("url"), payload.alias("payload")), sha1=F.sha1("payload"))
     rows = rows.select("page_id", "url", "payload", F.octet_length("payload").alias("size"), base32("sha1").alias("digest"))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
-    revisit = ~F.col("page_id").eqNullSafe(F.col("first")) & (F.col("size") >= LEAST_REVISIT_BYTES)
+    # Copies meet by digest without their payloads, so a very common page stays spread out.
+    keys = rows.where(F.col("size") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
+    first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = keys.join(first, "digest").where("NOT page_id <=> first").distinct().toDF("copy_digest", "copy", "first")
+    revisit = F.col("first").isNotNull()
     urn = lambda c: F.concat(F.lit(f"<{PAGE_URN}"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit("\r\n\r\n")
@@ -63,7 +69,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\n\r\n"),
     )
     total = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
-    records = computed(computed(rows.join(first, "digest"), block=block), block_sha1=F.sha1("block"))
+    rows = rows.join(copies, F.expr("page_id <=> copy AND digest = copy_digest"), "left")
+    records = computed(computed(rows, block=block), block_sha1=F.sha1("block"))
     # The writer's line separator is the record's last byte.
     text = records.select(F.concat(head, "block", F.lit("\r\n\r")).alias("value"))
     text.repartition(total // ARCHIVE_BYTES + 1).write.text(path, lineSep="\n")
@@ -83,7 +90,7 @@ class Record(NamedTuple):
     payload: bytes | None = None
 
 
-_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_STARTS = (b"WARC/1.", b"\x1f\x8b\x08")
 
 
 def _digest(data: bytes) -> str:
@@ -95,64 +102,98 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def _plain_record(data: bytes, at: int) -> Record | None:
-    """The record at ``at``, or None if any of its checks fails."""
-    end_of_head = data.find(b"\r\n\r\n", at)
-    if not _START.match(data, at) or end_of_head < 0:
+def _head(data: bytes) -> tuple[dict[str, str], int, int] | None:
+    """The fields of the record that ``data`` starts with, and where its block begins and ends."""
+    stop = data.find(b"\r\n\r\n", 0, HEAD_BYTES)
+    if stop < 0 or not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n")):
         return None
-    head = _fields(data[at:end_of_head])
-    size = head.get("content-length", "")
-    if not (size.isascii() and size.isdigit()):
+    fields = _fields(data[:stop])
+    size = _length(fields)
+    return None if size is None else (fields, stop + 4, stop + 4 + size)
+
+
+def _length(fields: dict[str, str]) -> int | None:
+    stated = fields.get("content-length", "")
+    return int(stated) if stated.isascii() and stated.isdigit() and len(stated) < 16 else None
+
+
+def _read(archive: BinaryIO, at: int, n: int) -> bytes:
+    archive.seek(at)
+    return archive.read(n)
+
+
+def _plain_record(archive: BinaryIO, at: int, size: int) -> Record | None:
+    """The record at ``at`` of an archive of ``size`` bytes, or None if any of its checks fails."""
+    head = _head(_read(archive, at, STEP)) or _head(_read(archive, at, HEAD_BYTES))
+    if head is None:
         return None
-    begin, end = end_of_head + 4, end_of_head + 4 + int(size)
-    block = data[begin:end]
-    if data[end : end + 4] != b"\r\n\r\n":
+    fields, begin, end = head
+    # The block is read only if a record ends where the head says.
+    if at + end + 4 > size or _read(archive, at + end, 4) != b"\r\n\r\n":
         return None
-    expected = head.get("warc-block-digest", "")
+    block = _read(archive, at + begin, end - begin)
+    expected = fields.get("warc-block-digest", "")
     if expected.startswith("sha1:") and expected[5:] != _digest(block):
         return None
     payload, n = block, len(block)
-    if head.get("content-type", "").startswith("application/http"):
+    if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
-        stated = _fields(http).get("content-length", "")
-        n = int(stated) if stated.isascii() and stated.isdigit() else len(payload)
-    kind = head.get("warc-type", "")
-    digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+        stated = _length(_fields(http))
+        n = len(payload) if stated is None else stated
+    kind = fields.get("warc-type", "")
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind != "revisit":
         n, digest = len(payload), _digest(payload)
     return Record(
-        at, end + 4 - at, kind, head.get("warc-record-id"), head.get("warc-target-uri"), head.get("warc-refers-to"), n, digest, payload
+        at, end + 4, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"), fields.get("warc-refers-to"), n, digest, payload
     )
 
 
-def _member_record(data: bytes, at: int) -> Record | None:
+def _member_record(archive: BinaryIO, at: int, size: int) -> Record | None:
     """The record that is a gzip member of its own at ``at``."""
-    member, parts, end = zlib.decompressobj(wbits=31), [], at
+    member, plain, end, head = zlib.decompressobj(wbits=31), bytearray(), at, None
     try:
-        while end < len(data) and not member.eof:
-            parts.append(member.decompress(data[end : end + GZIP_STEP]))
-            end += GZIP_STEP
+        while end < size and not member.eof:
+            plain += member.decompress(_read(archive, end, STEP))
+            end = min(end + STEP, size)
+            head = head or _head(bytes(plain[:HEAD_BYTES]))
+            if len(plain) > (head[2] + 4 if head else HEAD_BYTES):
+                return None
     except zlib.error:
         return None
-    plain = b"".join(parts)
-    record = _plain_record(plain, 0) if member.eof else None
+    record = _plain_record(io.BytesIO(plain), 0, len(plain)) if member.eof else None
     if record is None or record.length != len(plain):
         return None
-    return record._replace(start=at, length=min(end, len(data)) - at - len(member.unused_data))
+    return record._replace(start=at, length=end - at - len(member.unused_data))
+
+
+def _next_start(archive: BinaryIO, at: int, size: int) -> int:
+    """Where the next record may begin, from ``at`` on."""
+    while at < size:
+        piece = _read(archive, at, STEP)
+        found = [k for k in map(piece.find, _STARTS) if k >= 0]
+        if found:
+            return at + min(found)
+        if at + len(piece) >= size:
+            break
+        at += len(piece) - 6  # a start may lie across two pieces
+    return size
 
 
-def salvage(data: bytes) -> Iterator[Record]:
+def salvage(archive: BinaryIO) -> Iterator[Record]:
     """All valid records of an archive, and a gap for each run of bytes between them.
 
     After a failed check the search goes on from the next gzip member or
-    version line, so damage costs only the records it touches.
+    version line, so damage costs only the records it touches.  One record at
+    a time is held in memory, however long the archive is.
     """
+    size = archive.seek(0, io.SEEK_END)
     at = lost = 0
-    while at < len(data):
-        record = _member_record(data, at) if data.startswith(b"\x1f\x8b\x08", at) else _plain_record(data, at)
+    while at < size:
+        zipped = _read(archive, at, 3) == b"\x1f\x8b\x08"
+        record = (_member_record if zipped else _plain_record)(archive, at, size)
         if record is None:
-            found = _START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            at = _next_start(archive, at + 1, size)
             continue
         if lost < at:
             yield Record(lost, at - lost, "gap")
@@ -168,18 +209,27 @@ _SCHEMA = (
 )
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def _open(path: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    files, name = pyarrow.fs.FileSystem.from_uri(path)
+    return files.open_input_file(name)
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = True, held_bytes: int = HELD_BYTES) -> DataFrame:
     """One row per record of the archives under ``path``, plain or gzip by record.
 
     Damaged stretches are rows of type ``gap`` with their place and length.
-    An archive is read whole by one task.
+    Each archive is read by one task.  One of more than ``held_bytes`` is
+    opened there by its path, which must then be of a kind that pyarrow can
+    open (local or mounted folders, HDFS, S3, GCS or Azure).
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
                 rows, held = [], 0
-                for record in salvage(content.as_py()):
+                for record in salvage(_open(name.as_py(), content.as_py())):
                     rows.append((name.as_py(), *(record if payloads else record[:-1])))
                     held += len(record.payload or b"")
                     if held > ARCHIVE_BYTES or len(rows) == 10_000:
@@ -194,8 +244,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     text, number = pa.string(), pa.int64()
     types = dict(zip([c.split()[0] for c in _SCHEMA.split(", ")], [text, number, number, text, text, text, text, number, text]))
     types |= {"payload": pa.binary()} if payloads else {}
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, _SCHEMA + ", payload binary" * payloads)
+    files = spark.read.format("binaryFile").load(path)
+    short = files.where(F.col("length") <= held_bytes).select("path", "content")
+    long = files.where(F.col("length") > held_bytes).select("path", F.lit(None).cast("binary").alias("content"))
+    return short.union(long).mapInArrow(read, _SCHEMA + ", payload binary" * payloads)
 
 
 def archived_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Learned scores, packing, web archives and similar vectors, on small made-up rows."""
 
 import gzip
+import io
 import os
 import random
 import zlib
@@ -49,18 +50,41 @@ def test_archives_come_back_and_damage_costs_only_its_record(spark, scratch):
     got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, table, scratch + "/a").collect()}
     assert got == {1: (4, "response", None), 2: (4, "revisit", 1), 3: (0, "response", None), 4: (0, "revisit", 3), 5: (14, "response", None), 6: (1998, "response", None)}
     data = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").load(scratch + "/a").collect())
-    records = [r for r in warc.salvage(data)]
+    records = list(warc.salvage(io.BytesIO(data)))
     assert sum(r.length for r in records) == len(data)
     # Deliberately corrupted for the test: one byte of the third record, then its gzip form.
     third = records[2]
     for whole in (data, b"".join(gzip.compress(data[r.start : r.start + r.length]) for r in records)):
-        clean = list(warc.salvage(whole))
+        clean = list(warc.salvage(io.BytesIO(whole)))
         at = clean[2].start + clean[2].length - 8
-        damaged = list(warc.salvage(whole[:at] + bytes([whole[at] ^ 255]) + whole[at + 1 :]))
+        damaged = list(warc.salvage(io.BytesIO(whole[:at] + bytes([whole[at] ^ 255]) + whole[at + 1 :])))
         assert [r.record_id for r in damaged if r.type != "gap"] == [r.record_id for r in clean if r.record_id != third.record_id]
         assert sum(r.length for r in damaged) == len(whole)
 
 
+def test_long_archives_are_read_by_path_piece_by_piece(spark, scratch):
+    # Made-up pages; some are longer than the pieces that a reader looks at.
+    pages = spark.range(40).selectExpr("id AS page_id", "concat('u', id) AS url", "repeat(concat(id, ' <p>'), cast(id * 900 AS int)) AS html")
+    warc.write_archives(pages, scratch + "/a")
+    whole = warc.read_archives(spark, scratch + "/a").drop("path")
+    by_path = warc.read_archives(spark, scratch + "/a", held_bytes=0).drop("path")
+    assert whole.count() == 40 and whole.exceptAll(by_path).count() == by_path.exceptAll(whole).count() == 0
+
+
+def test_an_archive_over_two_gigabytes_takes_the_memory_of_a_record(scratch):
+    page = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    gap = 5 << 29
+    # Deliberately damaged for the test: a stretch of zeros, which takes no disk, with a false length before it.
+    with open(scratch + "/long.warc", "wb") as file:
+        file.write(page + page.replace(b": 2", b": 999999999999"))
+        file.seek(gap)
+        file.write(page)
+    with open(scratch + "/long.warc", "rb") as file:
+        found = [(r.start, r.length, r.type) for r in warc.salvage(file)]
+    n = len(page)
+    assert found == [(0, n, "resource"), (n, gap - n, "gap"), (gap, n, "resource")]
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(20, 16))
