@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.words import computed
+from lorekeep.session import run_folder
+from lorekeep.sources.store import write_table
 
 ARCHIVE_BYTES = 16 << 20
 HELD_BYTES = 128 << 20  # larger archives are read piece by piece
@@ -40,8 +42,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of equal payloads the row with the least page_id is a response; others
     are revisits that refer to it and store no payload.  Rows that repeat the
     least page_id are responses too.  A null html is an empty payload, a null
-    page_id comes after all others.  Archives are plain text files of about
-    ``ARCHIVE_BYTES``.
+    page_id comes after all others.  Archives are plain text files of up to
+    about ``ARCHIVE_BYTES``, more where long pages lie together.  Payloads are
+    shuffled only if the list of copies is too large to broadcast.
     """
     one_line = lambda c: F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("")), r"\s+", "%20")
     payload = F.coalesce("html", F.lit(""))
@@ -51,6 +54,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     keys = rows.where(F.col("size") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = keys.join(first, "digest").where("NOT page_id <=> first").distinct().toDF("copy_digest", "copy", "first")
+    # Stored, so that Spark knows its size when it plans the join with the payloads.
+    copies = write_table(copies, run_folder(pages.sparkSession, "page-copies"))
     revisit = F.col("first").isNotNull()
     urn = lambda c: F.concat(F.lit(f"<{PAGE_URN}"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(
@@ -68,12 +73,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block"),
         F.lit("\r\n\r\n"),
     )
-    total = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
+    mean = pages.agg(F.avg(F.octet_length(payload))).first()[0] or 0
     rows = rows.join(copies, F.expr("page_id <=> copy AND digest = copy_digest"), "left")
     records = computed(computed(rows, block=block), block_sha1=F.sha1("block"))
     # The writer's line separator is the record's last byte.
     text = records.select(F.concat(head, "block", F.lit("\r\n\r")).alias("value"))
-    text.repartition(total // ARCHIVE_BYTES + 1).write.text(path, lineSep="\n")
+    text.write.option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1)) + 1).text(path, lineSep="\n")
 
 
 class Record(NamedTuple):
