@@ -63,6 +63,11 @@ def normal_form(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
 
 
+def lower_words(c: Column) -> Column:
+    """All runs of Unicode letters or digits in order, lower-cased."""
+    return F.transform(F.regexp_extract_all(c, F.lit(r"([\p{L}\p{N}]+)"), 1), F.lower)
+
+
 @F.pandas_udf(T.StringType())
 def unescape_html(s: pd.Series) -> pd.Series:
     """Decode HTML character references, as a browser decodes text nodes."""

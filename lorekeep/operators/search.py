@@ -17,9 +17,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lorekeep.functions.text import lower_words, unescape_html
+from lorekeep.session import run_folder
+from lorekeep.sources.store import write_table
+
 
 def flatten_spells(spells: DataFrame) -> DataFrame:
     """``(doc_id, title, levels, components)``.
@@ -108,3 +112,47 @@ def spells_per_school(spells: DataFrame) -> DataFrame:
     return s.groupBy(F.col("school.value").alias("school"), F.col("school.speciality").alias("speciality")).agg(
         F.count_distinct("url").alias("n_spells")
     )
+
+
+def search_text(spells: DataFrame, searches: list[str], k: int = 10, saturation: float = 1.2, by_length: float = 0.75) -> DataFrame:
+    """``(search, position, url, title, score)``: the ``k`` best spells for each search by Okapi BM25.
+
+    ``spells`` has url, title and description (paragraphs of HTML).  A spell
+    matches if its description holds any word of the search; a word counts for
+    more the rarer it is, and for less in a long description.  Searches without
+    a match give no row.  ``searches`` is a short list: each spell is read once
+    and keeps only its length and its counts of the searched words.
+    """
+    spark = spells.sparkSession
+    asked = spark.range(1).select(*[F.array_distinct(lower_words(F.lit(s))) for s in searches]).first()
+    terms = sorted({word for own in asked for word in own})
+    if not terms:
+        return spark.createDataFrame([], "search string, position int, url string, title string, score double")
+
+    plain = F.array_join(F.transform("description", lambda p: F.regexp_replace(p, "<[^>]*>", "")), "\n")
+    texts = spells.select("url", "title", unescape_html(plain).alias("text"))
+    words = texts.select("url", "title", F.coalesce(lower_words(F.col("text")), F.array().cast("array<string>")).alias("words"))
+    count = lambda term: F.size(F.filter("words", lambda w: w == term))
+    counted = words.select("url", "title", F.size("words").alias("length"), *[count(t).alias(f"n{i}") for i, t in enumerate(terms)])
+    counted = write_table(counted, run_folder(spark, "searched-words"))
+
+    holding = [F.count_if(F.col(f"n{i}") > 0) for i in range(len(terms))]
+    total, mean, *found = counted.agg(F.count("*"), F.avg("length"), *holding).first()
+    weight = F.lit(saturation) * (1 - by_length + by_length * F.col("length") / (mean or 1.0))
+
+    def score(term: str):
+        i = terms.index(term)
+        rarity = F.log(F.lit(1 + (total - found[i] + 0.5) / (found[i] + 0.5)))
+        return rarity * (saturation + 1) * F.col(f"n{i}") / (F.col(f"n{i}") + weight)
+
+    scores = [
+        F.struct(F.lit(s).alias("search"), F.round(sum((score(w) for w in own), F.lit(0.0)), 6).alias("score"),
+                 F.greatest(F.lit(0), F.lit(0), *[F.col(f"n{terms.index(w)}") for w in own]).alias("most"))
+        for s, own in dict(zip(searches, asked)).items()
+    ]
+    matches = counted.select("url", "title", F.inline(F.array(*scores))).where("most > 0")
+    # Spark keeps the k best of every task before it brings a search's matches together.
+    best = Window.partitionBy("search").orderBy(F.desc("score"), "url")
+    return matches.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "search", "position", "url", "title", "score"
+    )

@@ -82,6 +82,19 @@ def description_word_index(spark: SparkSession, tables: str) -> DataFrame:
     return words.groupBy(F.lower("w").alias("word"), "url").agg(F.count("*").alias("n_occurrences"))
 
 
+def _described(spark: SparkSession, tables: str) -> DataFrame:
+    """(url, title, description) of every stored spell page, without the other fields."""
+    return _spell_blocks(spark, tables).select("url", "title", X.description_of(F.col("blocks")).alias("description"))
+
+
+SEARCHES = ("silent flame ward", "heals blood", "Naïve whisper")
+
+
+def spell_text_search(spark: SparkSession, tables: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """The ten spells whose descriptions answer each search best, best first."""
+    return S.search_text(_described(spark, tables), list(searches))
+
+
 def spell_catalogue_build(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Whole spell job: follow index child lists to spell pages, extract records, replace the collection.
 
@@ -207,7 +220,7 @@ def _cited(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _titles(spark: SparkSession, tables: str) -> DataFrame:
-    return build_spells(spark, tables).select("url", normal_form(F.col("title")).alias("nf"))
+    return _spell_blocks(spark, tables).select("url", normal_form(F.col("title")).alias("nf"))
 
 
 def orphan_spell_refs(spark: SparkSession, tables: str) -> DataFrame:
@@ -246,3 +259,21 @@ def spell_refs_resolved(spark: SparkSession, tables: str) -> DataFrame:
     return cited.join(by_nf, "nf", "left").select(
         "spell", F.coalesce("urls", F.array().cast("array<string>")).alias("urls"), "n_creatures"
     )
+
+
+def verbal_spell_casters(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``(creature, n_spells, spells)``: who can cast a low-level wizard or sorcerer spell that needs only a voice.
+
+    Such creatures can still cast when bound or disarmed.  Spells are matched
+    by the normal form of their names, so spelling variants count, and listed
+    by the titles of the stored collection.  Unparseable documents go to a
+    quarantine table.
+    """
+    spells, bad = _docs(spark, tables)
+    bad.write.mode("overwrite").parquet(os.path.join(out or run_folder(spark, "verbal_spell_casters"), "quarantine"))
+    wanted = S.search_any_entry(spells).select("title", normal_form(F.col("title")).alias("nf")).where("nf != ''").distinct()
+    cited = I.explode_postings(load(spark, tables, "creature_records"))
+    castable = cited.withColumn("nf", normal_form(F.col("spell"))).join(wanted, "nf")
+    return castable.groupBy("creature").agg(F.sort_array(F.collect_set("title")).alias("spells")).select(
+        "creature", F.size("spells").cast("bigint").alias("n_spells"), "spells"
+    )

@@ -1,12 +1,18 @@
 """Chains of spells that function like others, against plain step-by-step walks."""
 
 import random
+from collections import Counter
+from html.parser import HTMLParser
+from urllib.parse import urldefrag, urljoin
 
 import pytest
 from pyspark.sql import functions as F
 
 from lorekeep.operators.chains import follow_chains
-from lorekeep.plans.rulebook import model_href, spell_rules_base
+from lorekeep.operators.fields import extract_description
+from lorekeep.operators.pages import extract_page_blocks, scanned_pages
+from lorekeep.plans.rulebook import model_href, spell_reference_rank, spell_rules_base
+from lorekeep.tables import load
 
 
 def _walk(steps, node):
@@ -50,3 +56,32 @@ def test_every_rulebook_spell_has_one_outcome(spark, data_dir):
     assert {r.outcome for r in rows} == {"base", "missing", "cycle"}
     bases = {r.url for r in rows if r.depth == 0}
     assert {r.base_url for r in rows if r.outcome == "base"} == bases
+
+
+class _Hrefs(HTMLParser):
+    def __init__(self, text):
+        super().__init__()
+        self.found = []
+        self.feed(text)
+
+    def handle_starttag(self, tag, attrs):
+        self.found += [dict(attrs)["href"] or ""] if tag == "a" and "href" in dict(attrs) else []
+
+
+def test_spells_are_ranked_over_the_links_in_their_descriptions(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    pages = load(spark, tables, "rulebook_pages")
+    described = extract_description(extract_page_blocks(scanned_pages(pages, "title", "blocks"))).select("url", "description").collect()
+    urls = {r.url for r in described}
+    links = {(r.url, urldefrag(urljoin(r.url, h)).url) for r in described for block in r.description or [] for h in _Hrefs(block).found}
+    links = {(src, dst) for src, dst in links if dst in urls}
+    degree = Counter(src for src, _ in links)
+    rank = dict.fromkeys(degree, 1.0)
+    for _ in range(20):
+        sent = Counter()
+        for src, dst in links:
+            sent[dst] += rank[src] / degree[src]
+        rank = {v: 0.15 + 0.85 * sent[v] for v in rank}
+    citing = Counter(dst for _, dst in links)
+    got = {r.url: (r["rank"], r.n_citing) for r in spell_reference_rank(spark, tables).collect()}
+    assert got == {u: (pytest.approx(rank[u]) if u in rank else None, citing[u]) for u in urls} and links
