@@ -5,10 +5,11 @@ starts at 1.0 and each round sets ``r'(v) = (1 - d) + d * sum(r(u) / outdeg(u))`
 over the distinct edges ``(u, v)``, for source pages ``v`` only.  Rank sent to
 pages without out-links is lost and ranks are not divided by the node count.
 
-Scale notes.  The edge table never moves after it is prepared: it is hash
-partitioned by ``(src, salt)`` once and persisted, and each round only
-ships one small message per source (its rank share) to the edges and the
-partially aggregated contributions to their targets.  A source with a huge
+Scale notes.  Pages are numbered once, so the rounds move numbers, not URLs.
+The edge table never moves after it is prepared: it is hash partitioned by
+``(src, salt)`` once and persisted, and each round only ships one small
+message per source (its rank share) to the edges and the partially
+aggregated contributions to their targets.  A source with a huge
 out-degree (the sitemap links to a tenth of the site) is split into several
 salt buckets, so no single task holds all of its edges.
 """
@@ -99,16 +100,17 @@ def fixed_partitioning(spark: SparkSession):
 class PageRank:
     """Prepared link graph for repeated damped PageRank rounds.
 
-    ``prepare`` builds two static tables, persisted in their partitioning so
-    that the rounds never shuffle them again (their lineage is only the scan
-    of the edge lines, so a lost executor recomputes its share from source):
+    ``prepare`` writes two static tables under ``folder`` and persists them in
+    their partitioning, so that the rounds never shuffle them again:
 
-    * ``nodes``: ``(node, outdeg, n_salt)`` for every source, partitioned by node;
-    * ``links``: ``(src, salt, dst)`` for every distinct edge, partitioned by
-      ``(src, salt)``.
+    * ``nodes``: ``(id, node, outdeg, n_salt)`` for every source, partitioned by id;
+    * ``links``: ``(src, salt, dst)`` for every distinct edge between sources,
+      by their ids, partitioned by ``(src, salt)``.  Edges to other pages only
+      count in ``outdeg``, as those pages have no rank.
 
     Ranks are written under ``folder`` as ``round=K`` every few rounds (every
     round when traced), so a run can be resumed from its last written round.
+    A folder belongs to one set of edges: resumed runs keep its ids.
     """
 
     def __init__(self, spark: SparkSession, pairs: DataFrame, folder: str, damping: float = DAMPING,
@@ -123,23 +125,26 @@ class PageRank:
         # The distinct pairs feed both tables: compute them once.
         pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
         deg = out_degrees(pairs)
-        nodes = deg.select(
-            "node", "outdeg", F.greatest(F.lit(1), F.ceil(F.col("outdeg") / SALT_CHUNK)).cast("int").alias("n_salt")
-        )
-        # This join is on the plain source, so a source with very many links
-        # would meet in one task: it runs adaptively, which splits such a
-        # partition, and is written before the fixed partitioning starts.
+        path = os.path.join(self.folder, "nodes")
+        if not store.is_complete(self.spark, path):
+            n_salt = F.greatest(F.lit(1), F.ceil(F.col("outdeg") / SALT_CHUNK)).cast("int").alias("n_salt")
+            store.write_table(deg.select(F.monotonically_increasing_id().alias("id"), "node", "outdeg", n_salt), path)
+        nodes = self.spark.read.parquet(path)
+        # These joins are on the plain pages, so a page with very many links
+        # would meet in one task: they run adaptively, which splits such a
+        # partition, and are written before the fixed partitioning starts.
+        sources = nodes.select(F.col("node").alias("src"), F.col("id").alias("src_id"), "n_salt")
+        targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
+        salt = F.pmod(F.xxhash64("dst_id"), F.col("n_salt")).cast("int").alias("salt")
         salted = store.write_table(
-            pairs.join(nodes.withColumnRenamed("node", "src"), "src").select(
-                "src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst"
-            ),
+            pairs.join(sources, "src").join(targets, "dst").select(F.col("src_id").alias("src"), salt, F.col("dst_id").alias("dst")),
             os.path.join(self.folder, "links"),
         )
         # A cached plan reports its hash partitioning (so later joins on the
         # same keys skip the shuffle) only when it was planned without
         # adaptive execution, which may otherwise re-partition it.
         with fixed_partitioning(self.spark):
-            self.nodes = nodes.repartition(self.partitions, "node").persist(StorageLevel.MEMORY_AND_DISK)
+            self.nodes = nodes.repartition(self.partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
             self.links = salted.repartition(self.partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.links.count()
         pairs.unpersist()
@@ -151,26 +156,26 @@ class PageRank:
 
     def initial(self) -> DataFrame:
         """Round 0: every source at 1.0.  Rank rows carry ``outdeg`` and ``n_salt`` along."""
-        return self.nodes.select("node", F.lit(1.0).alias("rank"), "outdeg", "n_salt")
+        return self.nodes.select("id", "node", F.lit(1.0).alias("rank"), "outdeg", "n_salt")
 
-    def _with_degrees(self, ranks: DataFrame) -> DataFrame:
-        if "n_salt" in ranks.columns:
-            return ranks
-        return ranks.join(self.nodes, "node")
+    def named(self, ranks: DataFrame) -> DataFrame:
+        """``(node, rank)`` of ranks known by id; works after :meth:`release` too."""
+        names = self.spark.read.parquet(os.path.join(self.folder, "nodes")).select("id", "node")
+        return ranks.join(names, "id").select("node", "rank")
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One round: ranks of every source in, ranks of every source out."""
-        share = self._with_degrees(ranks).select(
-            F.col("node").alias("src"),
+        share = ranks.select(
+            F.col("id").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
             (F.col("rank") / F.col("outdeg")).alias("share"),
         )
-        sums = share.join(self.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(
+        sums = share.join(self.links, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum("share").alias("s")
         )
         d = self.damping
-        return self.nodes.join(sums, "node", "left").select(
-            "node", (F.lit(1.0 - d) + F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("rank"), "outdeg", "n_salt"
+        return self.nodes.join(sums, "id", "left").select(
+            "id", "node", (F.lit(1.0 - d) + F.lit(d) * F.coalesce("s", F.lit(0.0))).alias("rank"), "outdeg", "n_salt"
         )
 
     def round_path(self, k: int) -> str:
@@ -247,20 +252,20 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
     pr = PageRank(spark, pairs, folder, damping)
     d = float(damping)
     first = pr.step(pr.initial())
-    state = first.select("node", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"), "outdeg", "n_salt")
+    state = first.select("id", "rank", (F.col("rank") - F.lit(1.0)).alias("delta"), "outdeg", "n_salt")
     active_rule = F.abs("delta") > F.lit(tolerance) * F.col("rank")
     with fixed_partitioning(spark):
         for k in range(2, rounds + 1):
             active = state.filter(active_rule)
             share = active.select(
-                F.col("node").alias("src"),
+                F.col("id").alias("src"),
                 F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
                 (F.col("delta") / F.col("outdeg")).alias("share"),
             )
-            sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
+            sums = share.join(pr.links, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("s"))
             moved = F.lit(d) * F.coalesce("s", F.lit(0.0))
-            state = state.join(sums, "node", "left").select(
-                "node", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
+            state = state.join(sums, "id", "left").select(
+                "id", (F.col("rank") + moved).alias("rank"), moved.alias("delta"), "outdeg", "n_salt"
             )
             # Each round reads the state twice (senders and receivers): write it so
             # the plan does not double with every round.  The sources still above
@@ -274,4 +279,4 @@ def approx_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = ROUNDS,
                 break  # nothing left to send: later rounds would change no rank
     if rounds > 1:
         pr.release()
-    return state.select("node", "rank")
+    return pr.named(state)

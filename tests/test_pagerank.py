@@ -99,3 +99,11 @@ def test_approx_pagerank_stops_once_nothing_moves(spark, scratch):
     assert got == {"a": 0.15, "b": 0.2775}
     # Round 3 moves nothing, so no later round is run.
     assert sorted(n for n in os.listdir(scratch) if n.startswith("delta=")) == ["delta=2", "delta=3"]
+
+
+def test_rounds_move_numbers_not_urls(spark, scratch):
+    pr = G.PageRank(spark, _pairs(spark, FOUR + [("A", "sink")]), scratch)
+    assert dict(pr.links.dtypes) == {"src": "bigint", "salt": "int", "dst": "bigint"}
+    assert pr.links.count() == len(FOUR)
+    assert {r["node"]: r["outdeg"] for r in pr.nodes.collect()} == {"A": 3, "B": 1, "C": 1, "D": 1}
+    pr.release()
