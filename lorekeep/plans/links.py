@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,10 +136,10 @@ def link_rank_job(spark: SparkSession, tables: str, out: str | None = None) -> D
     out = out or run_folder(spark, "link_rank_job")
     edges, bad = _edges(spark, tables)
     bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    pairs = G.distinct_edges(edges)
+    pairs = G.distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)  # freed once the ranks are prepared
     n, digest = pairs.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
     pr = G.PageRank(spark, pairs, os.path.join(out, "rounds", f"{n}_{digest}"))
-    ranks = pr.run(G.ROUNDS)
+    ranks = pr.run(G.ROUNDS).select("node", "rank")
     ranked = with_position(ranks, [F.desc("rank"), F.asc("node")])
     target = os.path.join(out, "ranks")
     ranked.select("node", "rank", F.col("position").cast("bigint")).orderBy("position").write.mode(
