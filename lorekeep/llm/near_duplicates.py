@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lorekeep.functions.batches import pieces
 from lorekeep.llm.components import components
 from lorekeep.llm.text_bytes import shingle_hashes, text_blocks, word_hashes
 from lorekeep.llm.words import on_documents
@@ -51,7 +52,7 @@ def _set_id(own: np.ndarray) -> bytes:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, 1):
         n, ids, signatures = [], [], []
         for texts in text_blocks(batch.column(1)):
             hashes, starts = shingle_hashes(word_hashes(texts, fold_case=True), SHINGLE_WORDS)
@@ -118,7 +119,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, 1):
         sets = []
         for texts in text_blocks(batch.column(1)):
             hashes, starts = shingle_hashes(word_hashes(texts, fold_case=True), SHINGLE_WORDS)

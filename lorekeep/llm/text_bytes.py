@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+# Hashing takes tens of bytes of memory for each byte of a block.
+BLOCK_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
