@@ -19,6 +19,10 @@ CREATURE_COLOUR = (255, 0, 0, 0)
 HLL_LG_K = 14
 # Spells per bucket of one creature when pairing its spells: larger creatures are split.
 PAIR_CHUNK = 1_000
+# Spell pairs that one task forms or counts.
+PAIRS_A_TASK = 1_000_000
+# A spell's pairs are counted in this many parts: rows sent together then repeat one name, which compresses well.
+PARTNER_BUCKETS = 16
 
 
 def explode_postings(records: DataFrame, item: str = "spells", key: str = "name") -> DataFrame:
@@ -106,12 +110,18 @@ def spell_cooccurrence(edges: DataFrame) -> DataFrame:
     ``k = 1``.  The hot-creature table has at most ``edges / PAIR_CHUNK`` rows;
     it is joined normally, so adaptive execution broadcasts it only once its
     measured size is small.  The output itself holds every co-occurring pair.
+
+    Few edges make many pairs, so the number of tasks follows the pairs, which
+    are summed up first: a task's memory then stays the same for any table.
     """
     e = edges.select(F.col("target").alias("c"), F.col("source").alias("spell"))
+    sizes = e.groupBy("c").agg(F.count("*").alias("n"))
+    pairs = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    # Smaller jobs still use all cores.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(pairs // PAIRS_A_TASK, min(cores - 1, 20 * pairs // PAIRS_A_TASK))
     hot = (
-        e.groupBy("c")
-        .agg(F.count("*").alias("n"))
-        .filter(F.col("n") > PAIR_CHUNK)
+        sizes.filter(F.col("n") > PAIR_CHUNK)
         .select("c", F.ceil(F.col("n") / PAIR_CHUNK).cast("int").alias("k"))
     )
     e = e.join(hot, "c", "left").select("c", "spell", F.coalesce("k", F.lit(1)).alias("k"))
@@ -120,10 +130,13 @@ def spell_cooccurrence(edges: DataFrame) -> DataFrame:
     a = e.select("c", bucket.alias("i"), every.alias("j"), F.col("spell").alias("spell_a"))
     b = e.select("c", every.alias("i"), bucket.alias("j"), F.col("spell").alias("spell_b"))
     return (
-        a.join(b, ["c", "i", "j"])
+        a.repartition(tasks, "c", "i", "j").join(b.repartition(tasks, "c", "i", "j"), ["c", "i", "j"])
         .filter(F.col("spell_a") < F.col("spell_b"))
-        .groupBy("spell_a", "spell_b")
+        .select("spell_a", F.pmod(F.xxhash64("spell_b"), F.lit(PARTNER_BUCKETS)).cast("int").alias("part"), "spell_b")
+        .repartition(tasks, "spell_a", "part")
+        .groupBy("spell_a", "part", "spell_b")
         .agg(F.count("*").alias("n_creatures"))
+        .drop("part")
     )
 
 

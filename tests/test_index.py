@@ -108,3 +108,11 @@ def test_cooccurrence_splits_hot_creatures(spark, monkeypatch):
         for x, y in itertools.combinations(sorted(spells), 2):
             want[(x, y)] = want.get((x, y), 0) + 1
     assert got == want
+
+
+def test_tasks_that_pair_spells_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(I, "PAIRS_A_TASK", 10)
+    edges = I.graph_edges(I.explode_postings(_records(spark, [("h", "Hydra", [f"S{i}" for i in range(40)])])))
+    pairs = I.spell_cooccurrence(edges)
+    assert pairs.count() == 780
+    assert pairs.rdd.getNumPartitions() >= 78
