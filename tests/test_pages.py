@@ -1,6 +1,7 @@
 """Page scan and the extraction jobs on small made-up pages."""
 
 import datetime as dt
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,22 @@ def test_child_links_positions():
     ]
 
 
+def test_nested_items_share_their_first_anchor():
+    html = '<div class="ogn-childpages"><ul><li>one<ul><li>none</li><li><a href="/in/">in</a></li></ul><a href="/out/">out</a></li></ul></div>'
+    assert scan_html(html)["child_links"] == [{"pos": 0, "href": "/in/"}, {"pos": 2, "href": "/in/"}]
+
+
+def test_a_long_listing_takes_a_few_times_its_own_size():
+    html = "<h1>Made up</h1><ul>" + '<li><a href="/bestiary/monster-listings/made-up/imp/">imp of the made-up listing</a></li>' * 20_000 + "</ul>"
+    tracemalloc.start()
+    try:
+        assert len(scan_html(html)["anchors"]) == 20_000
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * len(html)
+
+
 def test_hub_and_anchor_classes():
     html = (
         "<p><b>Subpages</b></p><ul><li class=\"page new parent\"><a href=\"/x/\">x</a></li>"
